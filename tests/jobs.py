@@ -1,20 +1,24 @@
 """The library's jobs by name, for the tests."""
 
-from carelens.plans import audit
+from __future__ import annotations
 
-JOBS = {
-    "claims_audit": audit.claims_audit,
-    "top_valid_procedures": audit.top_valid_procedures,
-    "patients_with_top_procedures": audit.patients_with_top_procedures,
-    "claims_with_top_procedures": audit.claims_with_top_procedures,
-    "top_valid_diagnoses": audit.top_valid_diagnoses,
-    "principal_diagnosis": audit.principal_diagnosis,
-    "received_before_service": audit.received_before_service,
-    "repair_service_date": audit.repair_service_date,
-    "received_before_service_repaired": audit.received_before_service_repaired,
-    "missing_procedure_pct": audit.missing_procedure_pct,
-    "most_common_procedure": audit.most_common_procedure,
-    "procedure_code_frequency": audit.procedure_code_frequency,
-    "invalid_code_frequency": audit.invalid_code_frequency,
-    "check_claims_contract": audit.check_claims_contract,
-}
+import importlib
+
+JOB_MODULES = ["audit", "roster", "enrollment", "stays", "dashboard", "sketches", "clusters", "intervals", "loading", "streams"]
+
+
+def _collect() -> dict:
+    jobs = {}
+    for name in JOB_MODULES:
+        try:
+            module = importlib.import_module(f"carelens.plans.{name}")
+        except ModuleNotFoundError:
+            continue
+        for attr in dir(module):
+            fn = getattr(module, attr)
+            if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not attr.startswith("_"):
+                jobs.setdefault(attr, fn)
+    return jobs
+
+
+JOBS = _collect()
