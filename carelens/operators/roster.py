@@ -35,12 +35,19 @@ def drop_excluded(roster: DataFrame, exclusions: DataFrame, key: str = "mrn", ig
     return keyed.join(excluded, "_xkey", "left_anti").drop("_xkey")
 
 
-def dedupe_first_row(df: DataFrame, key: str = "mrn", seq: str = "row_seq", ignore_case: bool = False) -> DataFrame:
-    """Keep the row with the smallest ``seq`` per key; all NULL keys form one group."""
+def dedupe_first_row(
+    df: DataFrame, key: str = "mrn", seq: str = "row_seq", ignore_case: bool = False, numeric_seq: bool = False
+) -> DataFrame:
+    """Keep the row with the smallest ``seq`` per key; all NULL keys form one group.
+
+    ``numeric_seq`` orders a text ``seq`` (as read from a CSV import) by its
+    numeric value rather than its text.
+    """
     cols = df.columns
+    order = F.col(seq).cast("long") if numeric_seq else F.col(seq)
     firsts = (
         df.groupBy(_key(key, ignore_case).alias("_dkey"))
-        .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), F.col(seq)).alias("_row"))
+        .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row"))
         .select("_row.*")
     )
     return firsts
