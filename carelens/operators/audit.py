@@ -34,38 +34,56 @@ def _list_multiplicity(codes: DataFrame, code_col: str = "code") -> DataFrame:
     return codes.groupBy(code_col).agg(F.count(F.lit(1)).alias("_times_listed"))
 
 
-def valid_procedure_counts(claims: DataFrame, cpt: DataFrame) -> DataFrame:
+def procedure_counts(claims: DataFrame) -> DataFrame:
+    """Rows per procedure code, with the NULL code as its own group (``claim_count``).
+
+    One partial aggregate over the claims that several checks share: the
+    valid-code ranking, the most common code and the missing-code share.
+    """
+    return claims.groupBy("procedure_code").agg(F.count(F.lit(1)).alias("claim_count"))
+
+
+def _coded(counts: DataFrame) -> DataFrame:
+    return counts.where(F.col("procedure_code").isNotNull())
+
+
+def valid_procedure_counts(claims: DataFrame, cpt: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Matched (claim row, list row) pairs per procedure code.
 
     Equal to counting an inner join of claims to the list, but computed as
     claim count times list multiplicity so the join sees one row per code.
+    ``counts`` may pass in :func:`procedure_counts` already computed.
     """
-    counts = code_frequency(claims, "procedure_code", "_claims")
+    per_code = procedure_counts(claims) if counts is None else counts
+    counts = _coded(per_code).withColumnRenamed("claim_count", "_claims")
     listed = _list_multiplicity(cpt).withColumnRenamed("code", "procedure_code")
     return counts.join(listed, "procedure_code").select(
         "procedure_code", (F.col("_claims") * F.col("_times_listed")).alias("count_procedure_code")
     )
 
 
-def top_valid_procedures(claims: DataFrame, cpt: DataFrame, k: int = 5) -> DataFrame:
+def top_valid_procedures(claims: DataFrame, cpt: DataFrame, k: int = 5, counts: DataFrame | None = None) -> DataFrame:
     """The ``k`` most frequent valid procedure codes, ties to the lower code."""
-    counts = valid_procedure_counts(claims, cpt)
+    counts = valid_procedure_counts(claims, cpt, counts)
     ranked = top_k(counts, [F.col("count_procedure_code").desc(), F.col("procedure_code").asc()], k)
     return ranked.select(F.col("rank").cast("int"), "procedure_code", "count_procedure_code")
 
 
-def claims_with_top_procedures(claims: DataFrame, cpt: DataFrame, k: int = 5) -> DataFrame:
-    """Claim rows carrying one of the top ``k`` valid codes, repeats kept."""
-    top = top_valid_procedures(claims, cpt, k).select("procedure_code")
+def claims_with_top_procedures(claims: DataFrame, cpt: DataFrame, k: int = 5, top: DataFrame | None = None) -> DataFrame:
+    """Claim rows carrying one of the top ``k`` valid codes, repeats kept.
+
+    ``top`` may pass in the ranking already computed.
+    """
+    top = (top_valid_procedures(claims, cpt, k) if top is None else top).select("procedure_code")
     # ``top`` has at most k rows, so broadcasting it is bounded by construction.
     return claims.join(F.broadcast(top), "procedure_code", "left_semi").select(
         "patient_id", "claim_id", "procedure_code"
     )
 
 
-def patients_with_top_procedures(claims: DataFrame, cpt: DataFrame, k: int = 5) -> DataFrame:
+def patients_with_top_procedures(claims: DataFrame, cpt: DataFrame, k: int = 5, top: DataFrame | None = None) -> DataFrame:
     """Distinct patients with a claim on one of the top ``k`` valid codes."""
-    rows = claims_with_top_procedures(claims, cpt, k)
+    rows = claims_with_top_procedures(claims, cpt, k, top)
     return rows.agg(F.count_distinct("patient_id").alias("patient_count"))
 
 
@@ -125,20 +143,28 @@ def received_before_service_repaired(claims: DataFrame) -> DataFrame:
     return repaired.where(F.col("received_date") < F.col("service_date")).select("claim_id")
 
 
-def missing_procedure_pct(claims: DataFrame) -> DataFrame:
-    """Percentage of rows with a NULL procedure code, in one scan; NULL if empty."""
-    return claims.agg(
-        F.try_divide(
-            F.count_if(F.col("procedure_code").isNull()).cast("double") * F.lit(100.0),
-            F.count(F.lit(1)).cast("double"),
-        ).alias("percentage_null_procedure_codes")
+def missing_procedure_pct(claims: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Percentage of rows with a NULL procedure code, in one scan; NULL if empty.
+
+    With ``counts`` (see :func:`procedure_counts`) no claim is read again.
+    """
+    if counts is None:
+        nulls, total = F.count_if(F.col("procedure_code").isNull()), F.count(F.lit(1))
+        source = claims
+    else:
+        nulls = F.coalesce(F.sum(F.when(F.col("procedure_code").isNull(), F.col("claim_count"))), F.lit(0))
+        total = F.coalesce(F.sum("claim_count"), F.lit(0))
+        source = counts
+    return source.agg(
+        F.try_divide(nulls.cast("double") * F.lit(100.0), total.cast("double")).alias("percentage_null_procedure_codes")
     )
 
 
-def most_common_procedure(claims: DataFrame) -> DataFrame:
+def most_common_procedure(claims: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """The most frequent non-NULL procedure code, valid or not; lower code on ties."""
-    counts = code_frequency(claims, "procedure_code", "count_procedure_code")
-    return counts.orderBy(F.col("count_procedure_code").desc(), F.col("procedure_code").asc()).limit(1)
+    per_code = _coded(procedure_counts(claims) if counts is None else counts)
+    per_code = per_code.withColumnRenamed("claim_count", "count_procedure_code")
+    return per_code.orderBy(F.col("count_procedure_code").desc(), F.col("procedure_code").asc()).limit(1)
 
 
 def procedure_code_frequency(claims: DataFrame) -> DataFrame:

@@ -98,34 +98,39 @@ def run_claims_audit(spark: SparkSession, claims: DataFrame, cpt: DataFrame, icd
     """The whole audit: every check written as its own table, returned as long rows.
 
     Columns ``check_name``, ``rank``, ``code`` (text) and ``value`` (double).
-    The claims are read once per check; each check is a separate small job
-    whose heavy part is a partial aggregate over the pruned claim columns.
+    The per-code claim counts are written once and feed the valid-code
+    ranking, the most common code and the missing-code share; the patient
+    reach reads the written top five.  So the claims are scanned four times,
+    each scan pruned to the columns its check needs.
     """
+    def write(name: str, df: DataFrame) -> DataFrame:
+        path = f"{out_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    counts = write("procedure_counts", audit.procedure_counts(claims.select("procedure_code")))
+    top = write("top_valid_procedures", audit.top_valid_procedures(claims, cpt, counts=counts))
     checks: dict[str, DataFrame] = {
-        "top_valid_procedures": audit.top_valid_procedures(claims, cpt).select(
+        "top_valid_procedures": top.select(
             "rank", F.col("procedure_code").cast("string").alias("code"), F.col("count_procedure_code").cast("double").alias("value")
         ),
-        "patients_with_top_procedures": audit.patients_with_top_procedures(claims, cpt).select(
-            F.lit(1).alias("rank"), F.lit(None).cast("string").alias("code"), F.col("patient_count").cast("double").alias("value")
-        ),
-        "top_valid_principal_diagnoses": audit.top_valid_diagnoses(claims, icd).select(
+        "patients_with_top_procedures": write(
+            "patients_with_top_procedures", audit.patients_with_top_procedures(claims, cpt, top=top)
+        ).select(F.lit(1).alias("rank"), F.lit(None).cast("string").alias("code"), F.col("patient_count").cast("double").alias("value")),
+        "top_valid_principal_diagnoses": write("top_valid_principal_diagnoses", audit.top_valid_diagnoses(claims, icd)).select(
             "rank", F.col("principal_diagnosis_code").alias("code"), F.col("count_principal_diagnosis_code").cast("double").alias("value")
         ),
-        "received_before_service": audit.received_before_service_ranked(claims).select(
+        "received_before_service": write("received_before_service", audit.received_before_service_ranked(claims)).select(
             "rank", F.col("claim_id").cast("string").alias("code"), F.lit(None).cast("double").alias("value")
         ),
-        "missing_procedure_pct": audit.missing_procedure_pct(claims).select(
+        "missing_procedure_pct": write("missing_procedure_pct", audit.missing_procedure_pct(claims, counts)).select(
             F.lit(1).alias("rank"), F.lit(None).cast("string").alias("code"), F.col("percentage_null_procedure_codes").alias("value")
         ),
-        "most_common_procedure": audit.most_common_procedure(claims).select(
+        "most_common_procedure": write("most_common_procedure", audit.most_common_procedure(claims, counts)).select(
             F.lit(1).alias("rank"), F.col("procedure_code").cast("string").alias("code"), F.col("count_procedure_code").cast("double").alias("value")
         ),
     }
-    parts = []
-    for name, df in checks.items():
-        path = f"{out_dir}/{name}"
-        df.select(F.col("rank").cast("int").alias("rank"), "code", "value").write.mode("overwrite").parquet(path)
-        parts.append(spark.read.parquet(path).select(F.lit(name).alias("check_name"), "rank", "code", "value"))
+    parts = [df.select(F.lit(name).alias("check_name"), F.col("rank").cast("int").alias("rank"), "code", "value") for name, df in checks.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
