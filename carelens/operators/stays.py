@@ -30,6 +30,11 @@ INPATIENT_LABEL = "Medicare Inpatient Claim"
 STAY_COLUMNS = ["claim_id", "mbi", "claim_type_w_ed", "clm_from_dt", "clm_thru_dt", "pcp_npi"]
 
 
+def in_year(col: str, year: int) -> Column:
+    """``col`` falls in calendar ``year``, as a date range the Parquet scan can use to skip data."""
+    return (F.col(col) >= F.lit(f"{year:04d}-01-01").cast("date")) & (F.col(col) < F.lit(f"{year + 1:04d}-01-01").cast("date"))
+
+
 def is_snf(col: str = "claim_type_w_ed") -> Column:
     return F.col(col) == F.lit(SNF_LABEL)
 
@@ -293,7 +298,7 @@ def readmission_rate_30d(
     """
     base = stays.where(F.col("mbi").isNotNull())
     ip = base.where(is_inpatient())
-    index_ip = ip.where(F.col("clm_thru_dt").isNotNull() & (F.year("clm_thru_dt") == year)).select(
+    index_ip = ip.where(in_year("clm_thru_dt", year)).select(
         "mbi", F.col("claim_id").alias("i_claim"), "clm_thru_dt"
     ).distinct()
     index_ip = _shifted(index_ip, "clm_thru_dt", transfer_days, "_day").drop("clm_thru_dt")
@@ -326,7 +331,7 @@ def avg_length_of_stay_per_claim(stays: DataFrame, year: int = 2023, transfer_da
     base = stays.where(F.col("mbi").isNotNull())
     ends = base.where(is_inpatient() & F.col("clm_thru_dt").isNotNull()).select("mbi", "clm_thru_dt").distinct()
     ends = _shifted(ends, "clm_thru_dt", transfer_days, "_day").select("mbi", "_day").distinct()
-    snf = base.where(is_snf() & F.col("clm_thru_dt").isNotNull() & (F.year("clm_thru_dt") == year)).select(
+    snf = base.where(is_snf() & in_year("clm_thru_dt", year)).select(
         "mbi", "claim_id", day_number("clm_from_dt").alias("_day"),
         day_gap(F.col("clm_thru_dt"), F.col("clm_from_dt")).alias("_len"),
     )
@@ -338,7 +343,7 @@ def avg_length_of_stay_per_claim(stays: DataFrame, year: int = 2023, transfer_da
 
 def admission_trends(stays: DataFrame, year: int = 2023) -> DataFrame:
     """Distinct inpatient claims per provider and admission month in ``year``."""
-    ip = stays.where(is_inpatient() & (F.year("clm_from_dt") == year))
+    ip = stays.where(is_inpatient() & in_year("clm_from_dt", year))
     return ip.groupBy("pcp_npi", F.trunc("clm_from_dt", "month").alias("admit_month")).agg(
         F.count_distinct("claim_id").alias("admissions")
     )
