@@ -17,31 +17,23 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def dense_global_rank(df: DataFrame, col: str, rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
-    """Number the distinct values of ``col`` 1, 2, ... in ascending order.
-
-    The values are range-partitioned so each task numbers one contiguous slice;
-    the per-slice counts (one row per partition) are turned into offsets and
-    joined back.  No task ever holds more than its slice.  The slices are
-    written to the session's checkpoint folder, which must be shared storage
-    on a cluster.
+def dense_global_rank(df: DataFrame, col: str, rank_col: str = "rank", slice_width: int = 1 << 16) -> DataFrame:
+    """Number the distinct non-NULL values of integral ``col`` 1, 2, ... in ascending order.
+
+    Values are cut into fixed-width slices of ``slice_width`` consecutive
+    values; a slice is a pure function of the value, so it needs no sampling
+    or materialisation and holds at most ``slice_width`` distinct values.  Each
+    slice is numbered in its own task, and the per-slice counts (one row per
+    occupied slice) become offsets through a prefix sum that is joined back.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     values = df.select(col).where(F.col(col).isNotNull()).distinct()
-    # The slice number is materialised once, so both branches below see the
-    # same slices even if adaptive execution would split the reads differently.
-    sliced = values.repartitionByRange(n, col).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    sliced = values.withColumn("_slice", F.floor(F.col(col) / F.lit(slice_width)))
     within = sliced.withColumn("_pos", F.row_number().over(Window.partitionBy("_slice").orderBy(col)))
     sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
+    offsets = sizes.select(
+        "_slice",
         F.coalesce(
-            F.sum("_n").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_slice", "_offset")
-    return (
-        within.join(F.broadcast(offsets), "_slice")
-        .select(col, (F.col("_offset") + F.col("_pos")).cast("int").alias(rank_col))
+            F.sum("_n").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
     )
+    return within.join(offsets, "_slice").select(col, (F.col("_offset") + F.col("_pos")).cast("int").alias(rank_col))

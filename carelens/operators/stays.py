@@ -229,10 +229,17 @@ def provider_readmissions(stays: DataFrame) -> DataFrame:
     return facts.where(F.col("readmitted")).groupBy("pcp_npi").agg(F.count(F.lit(1)).alias("readmitted_patients"))
 
 
-def top_providers(stays: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` providers with most discharged members, with readmitted counts (0 if none)."""
-    ranked = top_k(provider_discharges(stays), [F.col("discharged_patients").desc(), F.col("pcp_npi").asc()], k)
-    readmits = provider_readmissions(stays)
+def top_providers(
+    stays: DataFrame, k: int = 20, discharges: DataFrame | None = None, readmissions: DataFrame | None = None
+) -> DataFrame:
+    """The ``k`` providers with most discharged members, with readmitted counts (0 if none).
+
+    ``discharges`` and ``readmissions`` may pass in the provider counts
+    already computed.
+    """
+    discharges = provider_discharges(stays) if discharges is None else discharges
+    readmits = provider_readmissions(stays) if readmissions is None else readmissions
+    ranked = top_k(discharges, [F.col("discharged_patients").desc(), F.col("pcp_npi").asc()], k)
     return ranked.join(readmits, "pcp_npi", "left").select(
         F.col("rank").cast("int"),
         "pcp_npi",

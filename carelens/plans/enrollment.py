@@ -81,14 +81,21 @@ def run_program_enrollment(
 ) -> dict[str, DataFrame]:
     """Stage the raw export, enroll, and write the work list and the letter feed.
 
-    The exact-duplicate email report covers the eligible rows before the final
-    qualification drop.  The work list is written once as CSV; the letter feed
-    is taken from the written copy.  Returns each output read back.
+    The eligible rows with their contact fields are written once; the
+    exact-duplicate email report (taken before the final qualification drop)
+    and the qualification both read that copy.  The work list is written as
+    CSV and the letter feed is taken from the written work list.  Returns each
+    output read back.
     """
     staged = stage_roster_import(spark, raw_roster_csv)
-    work_list, before_drop = enroll(staged, exclusions, providers, program_codes, as_of, numeric_seq=True)
+    contacts_path = f"{out_dir}/eligible_contacts"
+    eligible = eligible_roster(staged, exclusions, numeric_seq=True)
+    prepare_contacts(eligible, providers, as_of=as_of).write.mode("overwrite").parquet(contacts_path)
+    contacts = spark.read.parquet(contacts_path)
     duplicates_path = f"{out_dir}/duplicate_emails"
-    ops.duplicate_emails(before_drop, ignore_case=False).write.mode("overwrite").parquet(duplicates_path)
+    ops.duplicate_emails(contacts, ignore_case=False).write.mode("overwrite").parquet(duplicates_path)
+    qualified = programs.qualify_programs(programs.combined_diagnoses(contacts), program_codes)
+    work_list = programs.keep_qualified(qualified).select(*WORK_LIST_COLUMNS)
     work_path = write_delimited(work_list, f"{out_dir}/work_list")
     written = read_delimited_text(spark, work_path)
     letters_path = write_delimited(written.select(*LETTER_COLUMNS), f"{out_dir}/letters")

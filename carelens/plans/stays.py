@@ -76,12 +76,19 @@ def top_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_snf_report(spark: SparkSession, stays: DataFrame, out_dir: str) -> DataFrame:
-    """Write the report row, the top providers and the provider counts; return the report row."""
-    ops.top_providers(stays).write.mode("overwrite").parquet(f"{out_dir}/top_providers")
-    ops.provider_discharges(stays).write.mode("overwrite").parquet(f"{out_dir}/provider_discharges")
-    ops.provider_readmissions(stays).write.mode("overwrite").parquet(f"{out_dir}/provider_readmissions")
-    ops.snf_measures(stays).write.mode("overwrite").parquet(f"{out_dir}/report")
-    return spark.read.parquet(f"{out_dir}/report")
+    """Write the report row, the provider counts and the top providers; return the report row.
+
+    The top-provider table is ranked from the written provider counts, so each
+    count is computed once.
+    """
+    def write(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        return spark.read.parquet(f"{out_dir}/{name}")
+
+    discharges = write("provider_discharges", ops.provider_discharges(stays))
+    readmissions = write("provider_readmissions", ops.provider_readmissions(stays))
+    write("top_providers", ops.top_providers(stays, discharges=discharges, readmissions=readmissions))
+    return write("report", ops.snf_measures(stays))
 
 
 def snf_report(spark: SparkSession, tables_dir: str) -> DataFrame:

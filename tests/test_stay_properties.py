@@ -139,6 +139,6 @@ def test_global_rank_numbers_distinct_values_in_order(spark):
     rnd = random.Random(11)
     values = [rnd.randrange(0, 5000) for _ in range(800)] + [None, None]
     df = spark.createDataFrame([(v,) for v in values], "claim_id long").repartition(5)
-    got = sorted((r["claim_id"], r["rank"]) for r in dense_global_rank(df, "claim_id", partitions=4).collect())
+    got = sorted((r["claim_id"], r["rank"]) for r in dense_global_rank(df, "claim_id", slice_width=64).collect())
     want = [(v, i + 1) for i, v in enumerate(sorted({v for v in values if v is not None}))]
     assert got == want
