@@ -55,17 +55,35 @@ def stamp_enrollment_date(df: DataFrame, as_of: str | None = None) -> DataFrame:
     return df.withColumn("enrollment_date", F.date_format(date, "yyyy-MM-dd"))
 
 
-def combined_diagnoses(df: DataFrame, fields: tuple[str, ...] = DIAGNOSIS_FIELDS, out: str = "combined_diagnoses") -> DataFrame:
-    """Join the fields with ',' (NULL if any is NULL), then normalize the list.
+def normalize_code_list(df: DataFrame, col: str, out: str | None = None, drop_empty: bool = False) -> DataFrame:
+    """Normalize a comma-separated code list.
 
     Runs of commas collapse to one, every space is removed, and the tokens are
     de-duplicated, sorted by code point and joined with ', '.  Empty tokens
-    are kept, so a lone code among empty fields gives ', A00'.
+    are kept unless ``drop_empty``, so by default a lone code among empty
+    fields gives ', A00'.
     """
-    joined = F.concat(*[x for f in fields for x in (F.col(f), F.lit(","))][:-1])
-    squeezed = F.replace(F.regexp_replace(joined, ",+", ","), F.lit(" "), F.lit(""))
-    tokens = F.array_sort(F.array_distinct(F.split(squeezed, ",")))
-    return df.withColumn(out, F.array_join(tokens, ", "))
+    squeezed = F.replace(F.regexp_replace(F.col(col), ",+", ","), F.lit(" "), F.lit(""))
+    tokens = F.split(squeezed, ",")
+    if drop_empty:
+        tokens = F.filter(tokens, lambda t: t != F.lit(""))
+    return df.withColumn(out or col, F.array_join(F.array_sort(F.array_distinct(tokens)), ", "))
+
+
+def combined_diagnoses(
+    df: DataFrame,
+    fields: tuple[str, ...] = DIAGNOSIS_FIELDS,
+    out: str = "combined_diagnoses",
+    skip_nulls: bool = False,
+    drop_empty: bool = False,
+) -> DataFrame:
+    """Join the fields with ',' and normalize the list (see :func:`normalize_code_list`).
+
+    One NULL field makes the whole list NULL unless ``skip_nulls``.
+    """
+    cols = [F.col(f) for f in fields]
+    joined = F.concat_ws(",", *cols) if skip_nulls else F.concat(*[x for c in cols for x in (c, F.lit(","))][:-1])
+    return normalize_code_list(df.withColumn(out, joined), out, drop_empty=drop_empty)
 
 
 def program_code_table(program_codes: DataFrame) -> DataFrame:

@@ -123,9 +123,13 @@ def proper_case_names(df: DataFrame, cols: tuple[str, ...] = ("first_name", "las
 PHONE_PUNCTUATION = "()- "
 
 
-def clean_phone(df: DataFrame, col: str = "home_phone") -> DataFrame:
-    """Remove parentheses, dashes and spaces; other characters stay."""
-    return df.withColumn(col, strip_chars(col, PHONE_PUNCTUATION))
+def clean_phone(df: DataFrame, col: str = "home_phone", digits_only: bool = False) -> DataFrame:
+    """Remove parentheses, dashes and spaces; other characters stay.
+
+    ``digits_only`` removes every character that is not a digit instead.
+    """
+    cleaned = F.regexp_replace(F.col(col), "[^0-9]", "") if digits_only else strip_chars(col, PHONE_PUNCTUATION)
+    return df.withColumn(col, cleaned)
 
 
 def preferred_phone(

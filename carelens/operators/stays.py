@@ -18,6 +18,8 @@ and :func:`discharge_pairs`, whose output *is* the pairs, join claims to claims.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,6 +52,12 @@ def select_claim_kinds(stays: DataFrame) -> DataFrame:
     )
 
 
+def select_claim_type(stays: DataFrame, label: str, cols: list[str] | None = None) -> DataFrame:
+    """Rows with exactly ``label`` as claim type, projected to ``cols``."""
+    rows = stays.where(F.col("claim_type_w_ed") == F.lit(label))
+    return rows.select(*cols) if cols else rows
+
+
 def day_gap(end: Column, start: Column) -> Column:
     """Signed whole days from ``start`` to ``end``; a same-day stay is 0."""
     return F.datediff(end, start)
@@ -103,6 +111,22 @@ def discharge_pairs(stays: DataFrame, max_gap: int = 3, min_gap: int | None = No
     )
 
 
+def exact_gap_pairs(stays: DataFrame, gap: int, keys: tuple[str, ...] = ("mbi",)) -> DataFrame:
+    """Pairs whose SNF start minus inpatient end is exactly ``gap`` days.
+
+    A pure equi-join on the keys and the inpatient end shifted by ``gap``;
+    with ``keys=("mbi", "pcp_npi")`` both claims must share the provider.
+    """
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    snf = stays.where(is_snf() & present).select(
+        *keys, F.col("claim_id").alias("snf_claim_id"), day_number("clm_from_dt").alias("_day")
+    )
+    ip = stays.where(is_inpatient() & present & F.col("clm_thru_dt").isNotNull()).select(
+        *keys, F.col("claim_id").alias("ip_claim_id"), (day_number("clm_thru_dt") + F.lit(gap)).alias("_day")
+    )
+    return snf.join(ip, [*keys, "_day"]).select(*keys, "snf_claim_id", "ip_claim_id", F.lit(gap).alias("gap_days"))
+
+
 def timeline(stays: DataFrame, keys: list[str]) -> DataFrame:
     """One row per (keys, day) of SNF starts and inpatient ends.
 

@@ -14,23 +14,10 @@ from carelens.functions import null_or_empty
 from carelens.operators import programs
 from carelens.operators import roster as ops
 from carelens.operators.presets import ENROLLMENT, RosterRules
-from carelens.sources import read_table, write_delimited, read_delimited_text
+from carelens.sources import read_table, read_delimited_text
+from carelens.sources.exports import WORK_LIST_COLUMNS, export_enrollment_list, export_letters
 from carelens.sources.roster_import import stage_roster_import
 
-WORK_LIST_COLUMNS = [
-    "first_name", "last_name", "mrn", "provider_first_name", "provider_last_name", "dob", "email",
-    "address_line1", "address_line2", "city", "state", "zip", "home_phone", "cell_phone",
-    "primary_insurance", "secondary_insurance", "provider_email", "provider_signature", "enrollment_date",
-    "combined_diagnoses", "ccm_filtered_diagnoses", "ccm_qualified", "rpm_filtered_diagnoses",
-    "rpm_qualified", "rpm_monitoring_reason", "rpm_device", "rpm_data_point",
-]
-
-LETTER_COLUMNS = [
-    "first_name", "last_name", "address_line1", "address_line2", "city", "state", "zip",
-    "provider_first_name", "provider_last_name", "provider_email", "provider_signature",
-]
-
-
 def eligible_roster(
     roster: DataFrame, exclusions: DataFrame, rules: RosterRules = ENROLLMENT, numeric_seq: bool = False
 ) -> DataFrame:
@@ -96,9 +83,9 @@ def run_program_enrollment(
     ops.duplicate_emails(contacts, ignore_case=False).write.mode("overwrite").parquet(duplicates_path)
     qualified = programs.qualify_programs(programs.combined_diagnoses(contacts), program_codes)
     work_list = programs.keep_qualified(qualified).select(*WORK_LIST_COLUMNS)
-    work_path = write_delimited(work_list, f"{out_dir}/work_list")
+    work_path = export_enrollment_list(work_list, f"{out_dir}/work_list")
     written = read_delimited_text(spark, work_path)
-    letters_path = write_delimited(written.select(*LETTER_COLUMNS), f"{out_dir}/letters")
+    letters_path = export_letters(written, f"{out_dir}/letters")
     return {
         "work_list": written,
         "letters": read_delimited_text(spark, letters_path),

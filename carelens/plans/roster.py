@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from carelens.operators import roster as ops
 from carelens.operators.presets import CLEANUP, ENROLLMENT, RosterRules
-from carelens.sources import read_table, work_dir, write_delimited, read_delimited_text
+from carelens.sources import read_table, work_dir, read_delimited_text
+from carelens.sources.exports import export_mailing_list, export_roster
 
 CLEANED_COLUMNS = [
     "row_seq", "mrn", "first_name", "last_name", "primary_insurance", "secondary_insurance", "insurance_id",
@@ -23,9 +24,6 @@ CLEANED_COLUMNS = [
     "zip", "diagnosis_codes", "provider_email",
 ]
 
-MAILING_COLUMNS = ["first_name", "last_name", "address_line1", "address_line2", "city", "state", "zip"]
-
-
 def cleanup_roster(
     roster: DataFrame,
     exclusions: DataFrame,
@@ -75,9 +73,9 @@ def run_roster_cleanup(
     runs a single time.  Returns each output read back from where it was written.
     """
     cleaned_path = f"{out_dir}/cleaned_roster"
-    cleanup_roster(roster, exclusions, diagnosis, providers, CLEANUP, intent).write.mode("overwrite").parquet(cleaned_path)
+    export_roster(cleanup_roster(roster, exclusions, diagnosis, providers, CLEANUP, intent), cleaned_path)
     cleaned = spark.read.parquet(cleaned_path)
-    mailing_path = write_delimited(cleaned.select(*MAILING_COLUMNS), f"{out_dir}/mailing_list")
+    mailing_path = export_mailing_list(cleaned, f"{out_dir}/mailing_list")
     duplicates_path = f"{out_dir}/duplicate_emails"
     ops.duplicate_emails(cleaned, ignore_case=True).write.mode("overwrite").parquet(duplicates_path)
     return {
@@ -114,12 +112,6 @@ def mailing_list_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_roster_cleanup(spark, *_inputs(spark, tables_dir), work_dir(spark, "mailing_list_export"))["mailing_list"]
 
 
-def write_roster(df: DataFrame, path: str) -> str:
-    """Persist a roster as Parquet at ``path``, replacing an earlier run's output."""
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
 def roster_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persist the cleaned roster to a new folder and read it back.
 
@@ -130,7 +122,7 @@ def roster_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     roster, exclusions, diagnosis, providers = _inputs(spark, tables_dir)
     path = f"{work_dir(spark, 'roster_export')}/roster"
     cleaned = cleanup_roster(roster, exclusions, diagnosis, providers)
-    write_roster(cleaned, path)
+    export_roster(cleaned, path)
     return spark.read.parquet(path).select("row_seq", "mrn", "email", "combined_address", "zip")
 
 

@@ -165,3 +165,16 @@ def test_provider_signature_lowest_email_then_signature_nulls_first(spark):
     assert (out[1]["provider_email"], out[1]["provider_signature"]) == (None, None)
     assert out[2]["provider_full_name"] is None and out[2]["provider_email"] is None
     assert (out[3]["provider_email"], out[3]["provider_signature"]) == ("c@example.org", None)
+
+
+def test_code_list_options_and_digit_only_phones(spark):
+    df = spark.createDataFrame(
+        [(1, "A00", None, "", "", ",B1"), (2, "(555) 010.12 34", None, None, None, None)],
+        "id int, dx1 string, dx2 string, dx3 string, dx4 string, dx_last_visit string",
+    )
+    skip = programs.combined_diagnoses(df.where("id = 1"), skip_nulls=True)
+    assert skip.first()["combined_diagnoses"] == ", A00, B1"
+    dropped = programs.combined_diagnoses(df.where("id = 1"), skip_nulls=True, drop_empty=True)
+    assert dropped.first()["combined_diagnoses"] == "A00, B1"
+    phones = ops.clean_phone(df.where("id = 2").withColumnRenamed("dx1", "home_phone"), digits_only=True)
+    assert phones.first()["home_phone"] == "5550101234"

@@ -142,3 +142,23 @@ def test_global_rank_numbers_distinct_values_in_order(spark):
     got = sorted((r["claim_id"], r["rank"]) for r in dense_global_rank(df, "claim_id", slice_width=64).collect())
     want = [(v, i + 1) for i, v in enumerate(sorted({v for v in values if v is not None}))]
     assert got == want
+
+
+@pytest.mark.parametrize("seed", [8, 9])
+def test_exact_gap_pairs_equal_brute_force(spark, seed):
+    rows = random_claims(seed)
+    df = spark.createDataFrame(rows, SCHEMA)
+    for gap in (-30, 0, 30):
+        got = sorted((r["snf_claim_id"], r["ip_claim_id"]) for r in stays.exact_gap_pairs(df, gap).collect())
+        want = sorted(
+            (s[0], i[0]) for s in rows for i in rows
+            if s[2] == SNF and i[2] == IP and s[1] is not None and s[1] == i[1] and i[4] is not None and (s[3] - i[4]).days == gap
+        )
+        assert got == want
+    got = stays.exact_gap_pairs(df, 30, keys=("mbi", "pcp_npi")).count()
+    want = sum(
+        1 for s in rows for i in rows
+        if s[2] == SNF and i[2] == IP and s[1] is not None and s[1] == i[1] and s[5] is not None and s[5] == i[5]
+        and i[4] is not None and (s[3] - i[4]).days == 30
+    )
+    assert got == want
