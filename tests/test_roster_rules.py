@@ -169,7 +169,7 @@ def test_provider_signature_lowest_email_then_signature_nulls_first(spark):
 
 def test_code_list_options_and_digit_only_phones(spark):
     df = spark.createDataFrame(
-        [(1, "A00", None, "", "", ",B1"), (2, "(555) 010.12 34", None, None, None, None)],
+        [(1, "", None, "A00", "", ",B1"), (2, "(555) 010.12 34", None, None, None, None)],
         "id int, dx1 string, dx2 string, dx3 string, dx4 string, dx_last_visit string",
     )
     skip = programs.combined_diagnoses(df.where("id = 1"), skip_nulls=True)
