@@ -253,3 +253,41 @@ def received_before_service_ranked(claims: DataFrame) -> DataFrame:
     """Distinct listed claim ids numbered in ascending id order."""
     ids = received_before_service(claims)
     return dense_global_rank(ids, "claim_id")
+
+
+def invalid_diagnosis_frequency(claims: DataFrame, icd: DataFrame) -> DataFrame:
+    """Claim rows per principal diagnosis text that is not on the valid list.
+
+    Surfaces dirty codes (lower case, dots, padding, junk) and codes missing
+    from the list; empty text from a leading ``^`` is reported too.
+    """
+    principal = principal_diagnosis(claims.select("diagnosis_codes"))
+    counts = code_frequency(principal, "principal_diagnosis_code", "claim_count")
+    listed = icd.select(F.col("code").alias("principal_diagnosis_code")).distinct()
+    return counts.join(listed, "principal_diagnosis_code", "left_anti")
+
+
+def conflicting_claim_ids(claims: DataFrame) -> DataFrame:
+    """Claim ids carried by rows whose contents differ, with row and version counts.
+
+    Exact repeats of one row are not conflicts; an id reused for different
+    content is.  Rows are first counted per distinct content (a partial
+    aggregate), then versions per id.
+    """
+    content = [c for c in claims.columns if c != "claim_id"]
+    versions = claims.where(F.col("claim_id").isNotNull()).groupBy("claim_id", *content).agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    per_id = versions.groupBy("claim_id").agg(
+        F.sum("_rows").cast("long").alias("row_count"), F.count(F.lit(1)).alias("versions")
+    )
+    return per_id.where(F.col("versions") > 1)
+
+
+def late_received_claims(claims: DataFrame, max_days: int = 45) -> DataFrame:
+    """Claim rows received more than ``max_days`` after their (repaired) service date."""
+    repaired = repair_service_date(claims)
+    lag = F.datediff(F.col("received_date"), F.col("service_date"))
+    return repaired.where(lag > max_days).select(
+        "claim_id", "patient_id", "service_date", "received_date", lag.alias("days_late")
+    )

@@ -94,6 +94,21 @@ def check_claims_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.check_claims_contract(_claims(spark, tables_dir))
 
 
+def invalid_diagnosis_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim rows per principal diagnosis text missing from the valid list."""
+    return audit.invalid_diagnosis_frequency(_claims(spark, tables_dir), _icd(spark, tables_dir))
+
+
+def conflicting_claim_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim ids reused for rows with different content."""
+    return audit.conflicting_claim_ids(_claims(spark, tables_dir))
+
+
+def late_received_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims received more than 45 days after service."""
+    return audit.late_received_claims(_claims(spark, tables_dir))
+
+
 def run_claims_audit(spark: SparkSession, claims: DataFrame, cpt: DataFrame, icd: DataFrame, out_dir: str) -> DataFrame:
     """The whole audit: every check written as its own table, returned as long rows.
 
