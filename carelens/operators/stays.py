@@ -139,23 +139,17 @@ def timeline(stays: DataFrame, keys: list[str]) -> DataFrame:
     for k in keys:
         present = present & F.col(k).isNotNull()
     length = day_gap(F.col("clm_thru_dt"), F.col("clm_from_dt"))
-    snf = stays.where(present & is_snf() & F.col("clm_from_dt").isNotNull()).select(
+    snf, ip = is_snf(), is_inpatient()
+    # One scan: an SNF row lands on its start day, an inpatient row on its end day.
+    events = stays.where(present & (snf | ip)).select(
         *keys,
-        day_number("clm_from_dt").alias("_day"),
-        F.lit(1).alias("snf_n"),
-        F.when(length.isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("snf_len_n"),
-        F.coalesce(length, F.lit(0)).cast("long").alias("snf_len_sum"),
-        F.lit(0).alias("ip_n"),
-    )
-    ip = stays.where(present & is_inpatient() & F.col("clm_thru_dt").isNotNull()).select(
-        *keys,
-        day_number("clm_thru_dt").alias("_day"),
-        F.lit(0).alias("snf_n"),
-        F.lit(0).alias("snf_len_n"),
-        F.lit(0).cast("long").alias("snf_len_sum"),
-        F.lit(1).alias("ip_n"),
-    )
-    return snf.unionByName(ip).groupBy(*keys, "_day").agg(
+        F.when(snf, day_number("clm_from_dt")).otherwise(day_number("clm_thru_dt")).alias("_day"),
+        F.when(snf, 1).otherwise(0).alias("snf_n"),
+        F.when(snf & length.isNotNull(), 1).otherwise(0).alias("snf_len_n"),
+        F.when(snf, F.coalesce(length, F.lit(0))).otherwise(0).cast("long").alias("snf_len_sum"),
+        F.when(ip, 1).otherwise(0).alias("ip_n"),
+    ).where(F.col("_day").isNotNull())
+    return events.groupBy(*keys, "_day").agg(
         F.sum("snf_n").alias("snf_n"),
         F.sum("snf_len_n").alias("snf_len_n"),
         F.sum("snf_len_sum").alias("snf_len_sum"),
