@@ -36,14 +36,16 @@ def contact_clusters(roster: DataFrame, row_id: str = "row_seq", max_rounds: int
         key_label = links.join(labels, row_id).groupBy("key").agg(F.min("label").alias("key_label"))
         via_keys = links.join(key_label, "key").groupBy(row_id).agg(F.min("key_label").alias("via"))
         spread = labels.join(via_keys, row_id, "left").select(
-            row_id, F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("label")
+            row_id,
+            F.col("label").alias("_old"),
+            F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("label"),
         )
         hop = spread.select(F.col(row_id).alias("_target"), F.col("label").alias("_hop"))
         jumped = spread.join(hop, spread["label"] == hop["_target"], "left").select(
-            row_id, F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
+            row_id, "_old", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), row_id).where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.select(row_id, "label")
         if changed == 0:
             break
     else:
