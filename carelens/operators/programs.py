@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions import null_or_empty
+from carelens.functions.joins import left_join_skip_nulls
 
 MONITORING_REASON = "Monitoring Physiological Data"
 
@@ -44,7 +45,7 @@ def attach_provider_signature(df: DataFrame, providers: DataFrame) -> DataFrame:
         F.min(F.struct(F.col("email"), F.col("signature"))).alias("_best")
     )
     base = df.drop("provider_email", "provider_signature")
-    return base.join(best, "provider_full_name", "left").withColumns(
+    return left_join_skip_nulls(base, best, ["provider_full_name"]).withColumns(
         {"provider_email": F.col("_best.email"), "provider_signature": F.col("_best.signature")}
     ).drop("_best")
 

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelens.functions.joins import left_join_skip_nulls
+
 
 def claim_dimensions(claims: DataFrame) -> DataFrame:
     """Claim fields with reporting names: ``claim_amount`` and ``claim_date``."""
@@ -33,7 +35,7 @@ def explore_claims(claims: DataFrame, patients: DataFrame) -> DataFrame:
     """Claims with their patient's attributes, many-to-one; unknown patients give NULLs."""
     c = claim_dimensions(claims).select("claim_id", "patient_id", "provider_id", "claim_amount", "claim_date")
     p = patients.select("patient_id", "patient_name", "age", "gender")
-    return c.join(p, "patient_id", "left").select(
+    return left_join_skip_nulls(c, p, ["patient_id"]).select(
         "claim_id", "patient_id", "provider_id", "claim_amount", "claim_date", "patient_name", "age", "gender"
     )
 
@@ -65,7 +67,7 @@ def claims_by_provider(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """Claims per provider name; namesakes merge and unmatched claims form the NULL group."""
     per_id = claims.groupBy("provider_id").agg(F.count(F.lit(1)).alias("_n"))
     names = providers.select("provider_id", F.col("name").alias("provider_name"))
-    return per_id.join(names, "provider_id", "left").groupBy("provider_name").agg(
+    return left_join_skip_nulls(per_id, names, ["provider_id"]).groupBy("provider_name").agg(
         F.sum("_n").cast("long").alias("claims_count")
     )
 

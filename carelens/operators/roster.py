@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions import blank, ci_key, contains_any, keep_unless, null_or_empty, proper_case, strip_chars
+from carelens.functions.joins import anti_join_skip_nulls, left_join_skip_nulls
 
 
 def _key(col: str, ignore_case: bool) -> Column:
@@ -32,7 +33,7 @@ def drop_excluded(roster: DataFrame, exclusions: DataFrame, key: str = "mrn", ig
     """
     excluded = exclusions.select(_key(key, ignore_case).alias("_xkey")).where(F.col("_xkey").isNotNull()).distinct()
     keyed = roster.withColumn("_xkey", _key(key, ignore_case))
-    return keyed.join(excluded, "_xkey", "left_anti").drop("_xkey")
+    return anti_join_skip_nulls(keyed, excluded, ["_xkey"]).drop("_xkey")
 
 
 def dedupe_first_row(
@@ -183,7 +184,7 @@ def attach_diagnoses(roster: DataFrame, diagnosis: DataFrame, key: str = "mrn",
     so the join is one-to-one on the key.
     """
     lists = collect_diagnoses(diagnosis, key, ignore_case=ignore_case).select("_dkey", "diagnosis_codes")
-    return roster.withColumn("_dkey", _key(key, ignore_case)).join(lists, "_dkey", "left").drop("_dkey")
+    return left_join_skip_nulls(roster.withColumn("_dkey", _key(key, ignore_case)), lists, ["_dkey"]).drop("_dkey")
 
 
 def min_diagnosis_count(df: DataFrame, n: int = 2, col: str = "diagnosis_codes", keep_null: bool = True) -> DataFrame:
@@ -207,7 +208,7 @@ def attach_provider_email(roster: DataFrame, providers: DataFrame, ignore_case:
     )
     if "provider_email" in roster.columns:
         keyed = keyed.drop("provider_email")
-    return keyed.join(emails, ["_pf", "_pl"], "left").drop("_pf", "_pl")
+    return left_join_skip_nulls(keyed, emails, ["_pf", "_pl"]).drop("_pf", "_pl")
 
 
 def duplicate_emails(df: DataFrame, ignore_case: bool = True, col: str = "email") -> DataFrame:

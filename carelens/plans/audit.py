@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.functions.joins import left_join_skip_nulls
 from carelens.operators import audit
 from carelens.sources import read_table, work_dir
 
@@ -47,7 +48,7 @@ def principal_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Principal diagnosis per claim row and whether it is on the valid list."""
     claims = audit.principal_diagnosis(_claims(spark, tables_dir).select("claim_id", "diagnosis_codes"))
     listed = _icd(spark, tables_dir).select(F.col("code").alias("principal_diagnosis_code"), F.lit(True).alias("_listed")).distinct()
-    return claims.join(listed, "principal_diagnosis_code", "left").select(
+    return left_join_skip_nulls(claims, listed, ["principal_diagnosis_code"]).select(
         "claim_id",
         "principal_diagnosis_code",
         F.when(F.col("principal_diagnosis_code").isNotNull(), F.coalesce(F.col("_listed"), F.lit(False))).alias("is_valid"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.functions.joins import left_join_skip_nulls
 from carelens.operators.stays import is_inpatient, is_snf
 from carelens.streaming.running import current_values, run_until_caught_up
 
@@ -18,7 +19,7 @@ def claim_counts_result(spark: SparkSession, out_dir: str, cpt: DataFrame) -> Da
     """Current counts with ``valid``: on the procedure list, NULL for the NULL code."""
     counts = current_values(spark, out_dir, ["procedure_code"], ["claim_count"])
     listed = cpt.select(F.col("code").alias("procedure_code"), F.lit(True).alias("_listed")).distinct()
-    return counts.join(listed, "procedure_code", "left").select(
+    return left_join_skip_nulls(counts, listed, ["procedure_code"]).select(
         "procedure_code",
         "claim_count",
         F.when(F.col("procedure_code").isNotNull(), F.coalesce(F.col("_listed"), F.lit(False))).alias("valid"),
