@@ -21,4 +21,4 @@ def test_left_join_skip_nulls_equals_left_join(spark):
 def test_anti_join_skip_nulls_equals_anti_join(spark):
     left = spark.createDataFrame([(1, "a"), (2, None), (3, "b"), (4, "c")], "id int, k string")
     right = spark.createDataFrame([("a",), (None,), ("c",)], "k string")
-    assert _rows(anti_join_skip_nulls(left, right, ["k"])) == _rows(left.join(right, ["k"], "left_anti"))
+    assert _rows(anti_join_skip_nulls(left, right, ["k"])) == _rows(left.join(right, ["k"], "left_anti").select(*left.columns))
