@@ -114,40 +114,48 @@ def run_claims_audit(spark: SparkSession, claims: DataFrame, cpt: DataFrame, icd
     """The whole audit: every check written as its own table, returned as long rows.
 
     Columns ``check_name``, ``rank``, ``code`` (text) and ``value`` (double).
-    The per-code claim counts are written once and feed the valid-code
-    ranking, the most common code and the missing-code share; the patient
-    reach reads the written top five.  So the claims are scanned four times,
-    each scan pruned to the columns its check needs.
+    The per-code claim counts are written first and feed the valid-code
+    ranking, the patient reach, the most common code and the missing-code
+    share.  All checks are then written in one job, partitioned by check so
+    each lands in its own table folder (``check_name=<check>``) and their
+    independent stages run side by side.  The claims are scanned four times
+    in all, each scan pruned to the columns its check needs.
     """
-    def write(name: str, df: DataFrame) -> DataFrame:
-        path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-
-    counts = write("procedure_counts", audit.procedure_counts(claims.select("procedure_code")))
-    top = write("top_valid_procedures", audit.top_valid_procedures(claims, cpt, counts=counts))
+    counts_path = f"{out_dir}/procedure_counts"
+    audit.procedure_counts(claims.select("procedure_code")).write.mode("overwrite").parquet(counts_path)
+    counts = spark.read.parquet(counts_path)
+    top = audit.top_valid_procedures(claims, cpt, counts=counts)
+
+    def rows(df: DataFrame, rank, code, value) -> DataFrame:
+        return df.select(
+            F.col(rank).cast("int").alias("rank") if isinstance(rank, str) else rank.cast("int").alias("rank"),
+            code.cast("string").alias("code"),
+            value.cast("double").alias("value"),
+        )
+
+    none_text = F.lit(None).cast("string")
     checks: dict[str, DataFrame] = {
-        "top_valid_procedures": top.select(
-            "rank", F.col("procedure_code").cast("string").alias("code"), F.col("count_procedure_code").cast("double").alias("value")
+        "top_valid_procedures": rows(top, "rank", F.col("procedure_code"), F.col("count_procedure_code")),
+        "patients_with_top_procedures": rows(
+            audit.patients_with_top_procedures(claims, cpt, top=top), F.lit(1), none_text, F.col("patient_count")
         ),
-        "patients_with_top_procedures": write(
-            "patients_with_top_procedures", audit.patients_with_top_procedures(claims, cpt, top=top)
-        ).select(F.lit(1).alias("rank"), F.lit(None).cast("string").alias("code"), F.col("patient_count").cast("double").alias("value")),
-        "top_valid_principal_diagnoses": write("top_valid_principal_diagnoses", audit.top_valid_diagnoses(claims, icd)).select(
-            "rank", F.col("principal_diagnosis_code").alias("code"), F.col("count_principal_diagnosis_code").cast("double").alias("value")
+        "top_valid_principal_diagnoses": rows(
+            audit.top_valid_diagnoses(claims, icd), "rank", F.col("principal_diagnosis_code"), F.col("count_principal_diagnosis_code")
         ),
-        "received_before_service": write("received_before_service", audit.received_before_service_ranked(claims)).select(
-            "rank", F.col("claim_id").cast("string").alias("code"), F.lit(None).cast("double").alias("value")
+        "received_before_service": rows(
+            audit.received_before_service_ranked(claims), "rank", F.col("claim_id"), F.lit(None)
         ),
-        "missing_procedure_pct": write("missing_procedure_pct", audit.missing_procedure_pct(claims, counts)).select(
-            F.lit(1).alias("rank"), F.lit(None).cast("string").alias("code"), F.col("percentage_null_procedure_codes").alias("value")
+        "missing_procedure_pct": rows(
+            audit.missing_procedure_pct(claims, counts), F.lit(1), none_text, F.col("percentage_null_procedure_codes")
         ),
-        "most_common_procedure": write("most_common_procedure", audit.most_common_procedure(claims, counts)).select(
-            F.lit(1).alias("rank"), F.col("procedure_code").cast("string").alias("code"), F.col("count_procedure_code").cast("double").alias("value")
+        "most_common_procedure": rows(
+            audit.most_common_procedure(claims, counts), F.lit(1), F.col("procedure_code"), F.col("count_procedure_code")
         ),
     }
-    parts = [df.select(F.lit(name).alias("check_name"), F.col("rank").cast("int").alias("rank"), "code", "value") for name, df in checks.items()]
-    return reduce(DataFrame.unionByName, parts)
+    combined = reduce(DataFrame.unionByName, [df.withColumn("check_name", F.lit(name)) for name, df in checks.items()])
+    checks_path = f"{out_dir}/checks"
+    combined.write.mode("overwrite").partitionBy("check_name").parquet(checks_path)
+    return spark.read.parquet(checks_path).select("check_name", "rank", "code", "value")
 
 
 def claims_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,13 +61,14 @@ def claims_by_provider(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_dashboard_datasets(spark: SparkSession, claims: DataFrame, patients: DataFrame, providers: DataFrame, out_dir: str) -> DataFrame:
-    """Write each tile's dataset as its own table; return all tiles read back in long form."""
-    written = {}
-    for name, df in ops.tiles(claims, patients, providers).items():
-        path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written[name] = spark.read.parquet(path)
-    return ops.long_form(written)
+    """Write each tile's dataset as its own table; return all tiles read back in long form.
+
+    The tiles are written in one job, partitioned by tile, so each lands in its
+    own folder (``tile=<name>``) and their aggregations run side by side.
+    """
+    path = f"{out_dir}/tiles"
+    ops.long_form(ops.tiles(claims, patients, providers)).write.mode("overwrite").partitionBy("tile").parquet(path)
+    return spark.read.parquet(path).select("tile", "label", "value")
 
 
 def dashboard_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
