@@ -36,3 +36,23 @@ def anti_join_skip_nulls(left: DataFrame, right: DataFrame, keys: list[str]) ->
     present = _all_present(keys)
     kept = left.where(present).join(right, keys, "left_anti").select(*left.columns)
     return kept.unionByName(left.where(~present))
+
+
+def outer_by_inner_and_anti(preserved: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """``preserved`` left-joined to ``other``, built as an inner join plus the unmatched rows.
+
+    Spark can broadcast either side of an inner join and can split a skewed
+    partition on either side, while a left outer join can only broadcast or
+    split the non-preserved side.  Use this when ``other`` is the large,
+    skewed side, such as claims per provider.  Unmatched preserved rows are
+    found with an anti join against the distinct keys of ``other``, which a
+    partial aggregate keeps small.
+    """
+    extra = [c for c in other.columns if c not in keys]
+    order = list(preserved.columns) + extra
+    matched = preserved.join(other, keys, "inner").select(*order)
+    other_keys = other.select(*keys).where(_all_present(keys)).distinct()
+    unmatched = anti_join_skip_nulls(preserved, other_keys, keys)
+    for c in extra:
+        unmatched = unmatched.withColumn(c, F.lit(None).cast(other.schema[c].dataType))
+    return matched.unionByName(unmatched.select(*order))

@@ -1,7 +1,8 @@
 """Dashboard explores and tile datasets over patients, claims and providers.
 
 The explores are left joins from the base view (the default of the dashboard
-model).  Tiles aggregate the base tables first and join lookups afterwards,
+model); the one-to-many explores are built as an inner join plus the
+unmatched base rows, so the large, skewed claims side can be split.  Tiles aggregate the base tables first and join lookups afterwards,
 so a one-to-many explore never inflates a count; for claims per provider the
 claims are counted per provider id under a partial aggregate before the
 directory is joined, so a hot provider costs one row.
@@ -14,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.functions.joins import left_join_skip_nulls
+from carelens.functions.joins import left_join_skip_nulls, outer_by_inner_and_anti
 
 
 def claim_dimensions(claims: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def claim_dimensions(claims: DataFrame) -> DataFrame:
 def explore_patients(patients: DataFrame, claims: DataFrame) -> DataFrame:
     """Patients with their claims, one-to-many; patients without claims kept once."""
     c = claim_dimensions(claims).select("patient_id", "claim_id", "diagnosis_code", "procedure_code", "claim_amount", "claim_date")
-    return patients.select("patient_id", "patient_name", "age", "gender").join(c, "patient_id", "left")
+    return outer_by_inner_and_anti(patients.select("patient_id", "patient_name", "age", "gender"), c, ["patient_id"])
 
 
 def explore_claims(claims: DataFrame, patients: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def explore_claims(claims: DataFrame, patients: DataFrame) -> DataFrame:
 def explore_providers(providers: DataFrame, claims: DataFrame) -> DataFrame:
     """Providers with their claims, one-to-many; providers without claims kept once."""
     c = claim_dimensions(claims).select("provider_id", "claim_id", "claim_amount", "claim_date")
-    return providers.select("provider_id", F.col("name").alias("provider_name")).join(c, "provider_id", "left")
+    return outer_by_inner_and_anti(providers.select("provider_id", F.col("name").alias("provider_name")), c, ["provider_id"])
 
 
 def avg_claim_by_diagnosis(claims: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from carelens.functions.joins import anti_join_skip_nulls, left_join_skip_nulls
+from carelens.functions.joins import anti_join_skip_nulls, left_join_skip_nulls, outer_by_inner_and_anti
 
 
 def _rows(df):
@@ -22,3 +22,10 @@ def test_anti_join_skip_nulls_equals_anti_join(spark):
     left = spark.createDataFrame([(1, "a"), (2, None), (3, "b"), (4, "c")], "id int, k string")
     right = spark.createDataFrame([("a",), (None,), ("c",)], "k string")
     assert _rows(anti_join_skip_nulls(left, right, ["k"])) == _rows(left.join(right, ["k"], "left_anti").select(*left.columns))
+
+
+def test_outer_by_inner_and_anti_equals_left_join(spark):
+    left = spark.createDataFrame([(1, "a"), (2, None), (3, "b"), (4, "c"), (4, "c")], "id int, k string")
+    right = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), ("c", 4)], "k string, v int")
+    plain = left.join(right, ["k"], "left").select("id", "k", "v")
+    assert _rows(outer_by_inner_and_anti(left, right, ["k"])) == _rows(plain)
