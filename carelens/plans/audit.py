@@ -122,7 +122,7 @@ def run_claims_audit(spark: SparkSession, claims: DataFrame, cpt: DataFrame, icd
     in all, each scan pruned to the columns its check needs.
     """
     counts_path = f"{out_dir}/procedure_counts"
-    audit.procedure_counts(claims.select("procedure_code")).write.mode("overwrite").parquet(counts_path)
+    audit.procedure_counts(claims.select("procedure_code")).write.mode("errorifexists").parquet(counts_path)
     counts = spark.read.parquet(counts_path)
     top = audit.top_valid_procedures(claims, cpt, counts=counts)
 
@@ -154,7 +154,7 @@ def run_claims_audit(spark: SparkSession, claims: DataFrame, cpt: DataFrame, icd
     }
     combined = reduce(DataFrame.unionByName, [df.withColumn("check_name", F.lit(name)) for name, df in checks.items()])
     checks_path = f"{out_dir}/checks"
-    combined.write.mode("overwrite").partitionBy("check_name").parquet(checks_path)
+    combined.write.mode("errorifexists").partitionBy("check_name").parquet(checks_path)
     return spark.read.parquet(checks_path).select("check_name", "rank", "code", "value")
 
 

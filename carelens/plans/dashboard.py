@@ -67,7 +67,7 @@ def run_dashboard_datasets(spark: SparkSession, claims: DataFrame, patients: Dat
     own folder (``tile=<name>``) and their aggregations run side by side.
     """
     path = f"{out_dir}/tiles"
-    ops.long_form(ops.tiles(claims, patients, providers)).write.mode("overwrite").partitionBy("tile").parquet(path)
+    ops.long_form(ops.tiles(claims, patients, providers)).write.mode("errorifexists").partitionBy("tile").parquet(path)
     return spark.read.parquet(path).select("tile", "label", "value")
 
 

@@ -77,10 +77,10 @@ def run_program_enrollment(
     staged = stage_roster_import(spark, raw_roster_csv)
     contacts_path = f"{out_dir}/eligible_contacts"
     eligible = eligible_roster(staged, exclusions, numeric_seq=True)
-    prepare_contacts(eligible, providers, as_of=as_of).write.mode("overwrite").parquet(contacts_path)
+    prepare_contacts(eligible, providers, as_of=as_of).write.mode("errorifexists").parquet(contacts_path)
     contacts = spark.read.parquet(contacts_path)
     duplicates_path = f"{out_dir}/duplicate_emails"
-    ops.duplicate_emails(contacts, ignore_case=False).write.mode("overwrite").parquet(duplicates_path)
+    ops.duplicate_emails(contacts, ignore_case=False).write.mode("errorifexists").parquet(duplicates_path)
     qualified = programs.qualify_programs(programs.combined_diagnoses(contacts), program_codes)
     work_list = programs.keep_qualified(qualified).select(*WORK_LIST_COLUMNS)
     work_path = export_enrollment_list(work_list, f"{out_dir}/work_list")

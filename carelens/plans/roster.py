@@ -77,7 +77,7 @@ def run_roster_cleanup(
     cleaned = spark.read.parquet(cleaned_path)
     mailing_path = export_mailing_list(cleaned, f"{out_dir}/mailing_list")
     duplicates_path = f"{out_dir}/duplicate_emails"
-    ops.duplicate_emails(cleaned, ignore_case=True).write.mode("overwrite").parquet(duplicates_path)
+    ops.duplicate_emails(cleaned, ignore_case=True).write.mode("errorifexists").parquet(duplicates_path)
     return {
         "cleaned_roster": cleaned,
         "mailing_list": read_delimited_text(spark, mailing_path),
@@ -117,7 +117,8 @@ def roster_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Parquet keeps NULL and empty text apart, keeps carriage returns inside
     fields and keeps text such as zip codes with leading zeros unchanged.
-    Writing twice to the same folder replaces the first copy.
+    Each run writes a fresh folder, so a rerun replaces the result rather
+    than appending to it, and the input is never written over.
     """
     roster, exclusions, diagnosis, providers = _inputs(spark, tables_dir)
     path = f"{work_dir(spark, 'roster_export')}/roster"

@@ -82,7 +82,7 @@ def run_snf_report(spark: SparkSession, stays: DataFrame, out_dir: str) -> DataF
     count is computed once.
     """
     def write(name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
         return spark.read.parquet(f"{out_dir}/{name}")
 
     discharges = write("provider_discharges", ops.provider_discharges(stays))

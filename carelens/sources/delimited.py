@@ -41,7 +41,7 @@ def _read_options(null_value: str) -> dict[str, str]:
     }
 
 
-def write_delimited(df: DataFrame, path: str, null_value: str = NULL_MARKER, mode: str = "overwrite") -> str:
+def write_delimited(df: DataFrame, path: str, null_value: str = NULL_MARKER, mode: str = "errorifexists") -> str:
     """Write ``df`` as CSV with a header row; returns ``path``."""
     df.write.mode(mode).options(**_write_options(null_value)).csv(path)
     return path

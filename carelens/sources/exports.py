@@ -1,8 +1,9 @@
 """Exports of cleaned rosters and enrollment lists.
 
 Delimited exports keep NULL and empty text apart (see
-:mod:`carelens.sources.delimited`); table exports replace an earlier run's
-output and are never written over their input.
+:mod:`carelens.sources.delimited`).  Exports never write over an existing
+folder: each run of a job writes a fresh folder, so a rerun replaces what a
+reader is given without appending to or deleting the earlier output.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ def export_mailing_list(df: DataFrame, path: str) -> str:
 
 
 def export_roster(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """The whole transformed roster at ``path``, replacing an earlier run's output."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    """The whole transformed roster at ``path``, which must not exist yet."""
+    df.write.mode("errorifexists").format(fmt).save(path)
     return path
 
 

@@ -52,7 +52,7 @@ def load_code_lists(spark: SparkSession, cpt_path: str, icd_path: str, out_dir:
     parts = []
     for name, df in lists.items():
         path = f"{out_dir}/{name}_codes"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         parts.append(
             spark.read.parquet(path).select(
                 F.lit(name).alias("list_name"), F.col("code").cast("string").alias("code"), "short_description"
@@ -71,5 +71,5 @@ def load_stay_claims(spark: SparkSession, path: str, out_path: str, fmt: str = "
         df = read_csv_typed(spark, path, STAY_SCHEMA)
     else:
         df = spark.read.schema(STAY_SCHEMA).format(fmt).load(path)
-    df.write.mode("overwrite").parquet(out_path)
+    df.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)

@@ -1,15 +1,19 @@
 """Running aggregates that survive restarts without loss or double counting.
 
 A streaming ``groupBy`` keeps its state in the checkpoint folder and emits,
-per micro-batch, only the groups that changed (update mode).  Each batch's
-changed groups are written to their own folder named by the batch id,
-overwriting it, so a batch replayed after a failure rewrites the same folder
-with the same rows.  The current value of a group is its row from the
-highest batch id.  No watermark is used: late rows are always counted.
+per micro-batch, only the groups that changed (update mode).  Each attempt
+at a batch writes the changed groups to a new folder
+``batch=<id>/attempt=<uuid>``; nothing is ever overwritten or removed.  A
+batch replayed after a failure carries the same values, so the current value
+of a group - its row from the highest batch id - is the same whichever
+attempts are present, and nothing is lost or counted twice.  No watermark is
+used: late rows are always counted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,7 +38,7 @@ def start_running_aggregate(
     """Start a run that processes what has arrived and stops (available-now trigger)."""
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        batch.write.mode("errorifexists").parquet(f"{out_dir}/batch={batch_id}/attempt=a{uuid.uuid4().hex}")
 
     return (
         stream.groupBy(*keys)
@@ -60,5 +64,7 @@ def run_until_caught_up(
 def current_values(spark: SparkSession, out_dir: str, keys: list[str], values: list[str]) -> DataFrame:
     """The latest written value of each group."""
     written = spark.read.parquet(out_dir)
-    latest = written.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+    latest = written.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.struct(F.col("batch"), F.col("attempt"))).alias("_v")
+    )
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

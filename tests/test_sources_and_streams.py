@@ -43,7 +43,7 @@ def test_stage_roster_import_renames_only_when_absent(spark):
 
 
 def _write_batch(spark, rows, schema, folder, name):
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/staging-{name}")
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("errorifexists").parquet(f"{folder}/staging-{name}")
     part = [f for f in os.listdir(f"{folder}/staging-{name}") if f.endswith(".parquet")][0]
     os.rename(f"{folder}/staging-{name}/{part}", f"{folder}/arrivals/{name}.parquet")
 
