@@ -8,7 +8,6 @@ removing them first keeps the NULL MRN from becoming one hot group.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carelens.functions import null_or_empty
 from carelens.operators import programs

@@ -10,7 +10,6 @@ payer rules, so a patient whose first row fails them is lost.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carelens.operators import roster as ops
 from carelens.operators.presets import CLEANUP, ENROLLMENT, RosterRules

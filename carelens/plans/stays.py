@@ -4,7 +4,6 @@ from __future__ import annotations
 
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carelens.operators import intervals, stays as ops
 from carelens.sources import read_table, work_dir

@@ -5,8 +5,6 @@ Names, phones and emails below are made up for the test.
 
 from __future__ import annotations
 
-import pytest
-from pyspark.sql import functions as F
 
 from carelens.operators import presets, programs
 from carelens.operators import roster as ops

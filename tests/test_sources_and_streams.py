@@ -10,8 +10,6 @@ import os
 import random
 import tempfile
 
-import pytest
-from pyspark.sql import functions as F
 
 from carelens.operators import clusters, risk, stays
 from carelens.sources import read_delimited_text, write_delimited
