@@ -17,23 +17,38 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def dense_global_rank(df: DataFrame, col: str, rank_col: str = "rank", slice_width: int = 1 << 16) -> DataFrame:
-    """Number the distinct non-NULL values of integral ``col`` 1, 2, ... in ascending order.
-
-    Values are cut into fixed-width slices of ``slice_width`` consecutive
-    values; a slice is a pure function of the value, so it needs no sampling
-    or materialisation and holds at most ``slice_width`` distinct values.  Each
-    slice is numbered in its own task, and the per-slice counts (one row per
-    occupied slice) become offsets through a prefix sum that is joined back.
+def dense_global_rank(df: DataFrame, col: str, rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Number the distinct non-NULL values of ``col`` 1, 2, ... in ascending order.
+
+    The distinct values are range-partitioned into ``partitions`` ordered
+    pieces (default: ``spark.sql.shuffle.partitions``); each piece is sorted
+    and numbered in its own task.  The numbered values are checkpointed, so a
+    recomputed task sees the same pieces.  The prefix sum of piece sizes is a
+    window over one row per piece, and that small table is broadcast back.
+    No step holds more than one piece, however sparse or wide the values are.
     """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     values = df.select(col).where(F.col(col).isNotNull()).distinct()
-    sliced = values.withColumn("_slice", F.floor(F.col(col) / F.lit(slice_width)))
-    within = sliced.withColumn("_pos", F.row_number().over(Window.partitionBy("_slice").orderBy(col)))
-    sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
+    # monotonically_increasing_id keeps the row number within the partition in its low 33 bits.
+    within_mask = (1 << 33) - 1
+    placed = (
+        values.repartitionByRange(n, col)
+        .sortWithinPartitions(col)
+        .select(
+            col,
+            F.spark_partition_id().alias("_piece"),
+            (F.monotonically_increasing_id().bitwiseAND(F.lit(within_mask)) + F.lit(1)).alias("_pos"),
+        )
+        .checkpoint()
+    )
+    sizes = placed.groupBy("_piece").agg(F.max("_pos").alias("_n"))
     offsets = sizes.select(
-        "_slice",
+        "_piece",
         F.coalesce(
-            F.sum("_n").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            F.sum("_n").over(Window.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
     )
-    return within.join(offsets, "_slice").select(col, (F.col("_offset") + F.col("_pos")).cast("int").alias(rank_col))
+    # ``offsets`` has at most ``n`` rows, so broadcasting it is bounded by construction.
+    return placed.join(F.broadcast(offsets), "_piece").select(
+        col, (F.col("_offset") + F.col("_pos")).cast("int").alias(rank_col)
+    )

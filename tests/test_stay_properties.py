@@ -135,15 +135,24 @@ def test_coverage_spans_open_end_and_touching(spark):
     assert out == [("M1", d("2023-01-01"), d("2023-02-10")), ("M1", d("2023-02-12"), None), ("M2", d("2023-01-01"), d("2023-01-10"))]
 
 
-def test_global_rank_numbers_distinct_values_in_order(spark):
+@pytest.mark.parametrize("partitions", [1, 7, 64])
+def test_global_rank_numbers_distinct_values_in_order(spark, partitions):
     rnd = random.Random(11)
-    values = [rnd.randrange(0, 5000) for _ in range(800)] + [None, None]
+    # Dense small ids, repeats, NULLs and a few far-apart ids.
+    values = [rnd.randrange(0, 5000) for _ in range(800)] + [None, None, 7, 7, 1 << 40, (1 << 40) + 3, -(1 << 35)]
     df = spark.createDataFrame([(v,) for v in values], "claim_id long").repartition(5)
-    got = sorted((r["claim_id"], r["rank"]) for r in dense_global_rank(df, "claim_id", slice_width=64).collect())
+    got = sorted((r["claim_id"], r["rank"]) for r in dense_global_rank(df, "claim_id", partitions=partitions).collect())
     want = [(v, i + 1) for i, v in enumerate(sorted({v for v in values if v is not None}))]
     assert got == want
 
 
+def test_global_rank_of_text_and_empty_input(spark):
+    df = spark.createDataFrame([("b",), ("a",), (None,), ("c",), ("a",)], "claim_id string")
+    got = sorted((r["claim_id"], r["rank"]) for r in dense_global_rank(df, "claim_id", partitions=3).collect())
+    assert got == [("a", 1), ("b", 2), ("c", 3)]
+    assert dense_global_rank(df.where("claim_id = 'z'"), "claim_id").count() == 0
+
+
 @pytest.mark.parametrize("seed", [8, 9])
 def test_exact_gap_pairs_equal_brute_force(spark, seed):
     rows = random_claims(seed)
