@@ -307,37 +307,57 @@ def _shifted(df: DataFrame, date_col: str, days: int, out: str) -> DataFrame:
     return df.withColumn(out, F.explode(F.sequence(day_number(date_col), day_number(date_col) + F.lit(days))))
 
 
-def readmission_rate_30d(
-    stays: DataFrame, year: int = 2023, transfer_days: int = 3, window_days: int = 30
-) -> DataFrame:
-    """Thirty-day readmission after a hospital-to-SNF transfer in ``year``.
+def _thirty_day_index(
+    stays: DataFrame, year: int, transfer_days: int, keys: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Index pairs ``(mbi, i_claim, s_thru, *keys)`` and the member's inpatient claims.
 
-    Index pair: inpatient row ``i`` ending in ``year`` and SNF row ``s`` of the
-    member starting 0..``transfer_days`` after.  A member is readmitted when
-    for some index pair another inpatient claim ``r`` (id differing from
-    ``i``) starts 0..``window_days`` after ``s`` ends.  Both bands are turned
-    into equi-joins by listing the few days each band covers, and inpatient
-    starts are reduced to one row per (member, day) with their lowest and
-    highest claim id: a claim other than ``i`` exists exactly when one of the
-    two differs from ``i``.
+    ``keys`` are columns of the index inpatient row carried along (for
+    example its provider).
     """
     base = stays.where(F.col("mbi").isNotNull())
     ip = base.where(is_inpatient())
     index_ip = ip.where(in_year("clm_thru_dt", year)).select(
-        "mbi", F.col("claim_id").alias("i_claim"), "clm_thru_dt"
+        "mbi", F.col("claim_id").alias("i_claim"), "clm_thru_dt", *keys
     ).distinct()
     index_ip = _shifted(index_ip, "clm_thru_dt", transfer_days, "_day").drop("clm_thru_dt")
     snf = base.where(is_snf() & F.col("clm_from_dt").isNotNull()).select(
         "mbi", day_number("clm_from_dt").alias("_day"), F.col("clm_thru_dt").alias("s_thru")
     ).distinct()
-    index = index_ip.join(snf, ["mbi", "_day"]).select("mbi", "i_claim", "s_thru").distinct()
-    discharged = index.select("mbi").distinct()
+    index = index_ip.join(snf, ["mbi", "_day"]).select("mbi", "i_claim", "s_thru", *keys).distinct()
+    return index, ip
+
+
+def _readmitted_index(index: DataFrame, ip: DataFrame, window_days: int) -> DataFrame:
+    """``(mbi, i_claim)`` of index pairs followed by another inpatient start within ``window_days``.
+
+    The band is an equi-join over the days it covers, and inpatient starts are
+    reduced to one row per (member, day) with their lowest and highest claim
+    id: a claim other than ``i_claim`` exists exactly when one of them differs.
+    """
     starts = ip.where(F.col("clm_from_dt").isNotNull()).groupBy("mbi", day_number("clm_from_dt").alias("_day")).agg(
         F.min("claim_id").alias("_lo"), F.max("claim_id").alias("_hi")
     )
-    windows = _shifted(index.where(F.col("s_thru").isNotNull()), "s_thru", window_days, "_day").select("mbi", "i_claim", "_day").distinct()
+    windows = _shifted(
+        index.where(F.col("s_thru").isNotNull()).select("mbi", "i_claim", "s_thru"), "s_thru", window_days, "_day"
+    ).select("mbi", "i_claim", "_day").distinct()
     hits = windows.join(starts, ["mbi", "_day"]).groupBy("mbi", "i_claim").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
-    readmitted = hits.where((F.col("_lo") != F.col("i_claim")) | (F.col("_hi") != F.col("i_claim"))).select("mbi").distinct()
+    return hits.where((F.col("_lo") != F.col("i_claim")) | (F.col("_hi") != F.col("i_claim"))).select("mbi", "i_claim")
+
+
+def readmission_rate_30d(
+    stays: DataFrame, year: int = 2023, transfer_days: int = 3, window_days: int = 30
+) -> DataFrame:
+    """Thirty-day readmission after a hospital-to-SNF transfer in ``year``.
+
+    Index pair: inpatient row ``i`` ending in ``year`` and SNF row ``s`` of the
+    member starting 0..``transfer_days`` after.  A member is readmitted when
+    for some index pair another inpatient claim ``r`` (id differing from
+    ``i``) starts 0..``window_days`` after ``s`` ends.
+    """
+    index, ip = _thirty_day_index(stays, year, transfer_days)
+    discharged = index.select("mbi").distinct()
+    readmitted = _readmitted_index(index, ip, window_days).select("mbi").distinct()
     counts = (
         discharged.select(F.lit(1).alias("_d"), F.lit(0).alias("_r"))
         .unionByName(readmitted.select(F.lit(0).alias("_d"), F.lit(1).alias("_r")))
@@ -347,6 +367,29 @@ def readmission_rate_30d(
     return counts.withColumn("readmission_rate", rate(F.col("readmitted_members"), F.col("discharged_members")))
 
 
+def provider_readmission_rate_30d(
+    stays: DataFrame, year: int = 2023, transfer_days: int = 3, window_days: int = 30
+) -> DataFrame:
+    """The thirty-day readmission rate per provider of the index inpatient claim.
+
+    Same index pairs and readmission test as :func:`readmission_rate_30d`.  A
+    member counts for provider ``p`` when an index pair's inpatient row names
+    ``p``, and as readmitted there when one of those pairs is followed by a
+    readmission.  Index rows without a provider are left out.  Members are
+    reduced per (provider, member) before the per-provider count, so a
+    provider holding many members is a partial aggregate, not one task.
+    """
+    index, ip = _thirty_day_index(stays, year, transfer_days, keys=("pcp_npi",))
+    index = index.where(F.col("pcp_npi").isNotNull())
+    flagged = _readmitted_index(index, ip, window_days).withColumn("_r", F.lit(True))
+    pairs = index.select("pcp_npi", "mbi", "i_claim").distinct().join(flagged, ["mbi", "i_claim"], "left")
+    members = pairs.groupBy("pcp_npi", "mbi").agg(F.max(F.coalesce(F.col("_r"), F.lit(False))).alias("_readmitted"))
+    per_provider = members.groupBy("pcp_npi").agg(
+        F.count(F.lit(1)).alias("discharged_members"), F.count_if(F.col("_readmitted")).alias("readmitted_members")
+    )
+    return per_provider.withColumn("readmission_rate", rate(F.col("readmitted_members"), F.col("discharged_members")))
+
+
 def avg_length_of_stay_per_claim(stays: DataFrame, year: int = 2023, transfer_days: int = 3) -> DataFrame:
     """Mean length of SNF claims ending in ``year`` that start 0..3 days after an inpatient end.
 

@@ -125,6 +125,11 @@ def readmission_rate_30d(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.readmission_rate_30d(_stays(spark, tables_dir), REPORT_YEAR)
 
 
+def provider_readmission_rate_30d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Thirty-day readmission rate per provider of the index inpatient claim, for the report year."""
+    return ops.provider_readmission_rate_30d(_stays(spark, tables_dir), REPORT_YEAR)
+
+
 def avg_length_of_stay_per_claim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean length of qualifying SNF claims ending in the report year."""
     return ops.avg_length_of_stay_per_claim(_stays(spark, tables_dir), REPORT_YEAR)

@@ -171,3 +171,40 @@ def test_exact_gap_pairs_equal_brute_force(spark, seed):
         and i[4] is not None and (s[3] - i[4]).days == 30
     )
     assert got == want
+
+
+def thirty_day_brute_force(rows, year=2023):
+    snf = [r for r in rows if r[2] == SNF and r[1] is not None]
+    ip = [r for r in rows if r[2] == IP and r[1] is not None]
+    index = [
+        (i[1], i[0], i[5], s[4]) for i in ip for s in snf
+        if i[1] == s[1] and i[4] is not None and i[4].year == year and s[3] is not None and 0 <= (s[3] - i[4]).days <= 3
+    ]
+
+    def readmitted(mbi, i_claim, s_thru):
+        return s_thru is not None and any(
+            x[1] == mbi and x[0] != i_claim and x[3] is not None and 0 <= (x[3] - s_thru).days <= 30 for x in ip
+        )
+
+    members = {m for m, _, _, _ in index}
+    readm = {m for m, c, _, t in index if readmitted(m, c, t)}
+    per_provider = {}
+    for m, c, p, t in index:
+        if p is not None:
+            d, r = per_provider.setdefault(p, (set(), set()))
+            d.add(m)
+            if readmitted(m, c, t):
+                r.add(m)
+    return (len(members), len(readm)), {p: (len(d), len(r)) for p, (d, r) in per_provider.items()}
+
+
+@pytest.mark.parametrize("seed", [21, 22, 23])
+def test_thirty_day_rates_equal_brute_force(spark, seed):
+    rows = random_claims(seed, n=160)
+    df = spark.createDataFrame(rows, SCHEMA)
+    want_total, want_provider = thirty_day_brute_force(rows)
+    total = stays.readmission_rate_30d(df).first()
+    assert (total["discharged_members"], total["readmitted_members"]) == want_total
+    got = {r["pcp_npi"]: (r["discharged_members"], r["readmitted_members"]) for r in stays.provider_readmission_rate_30d(df).collect()}
+    assert got == want_provider
+    assert any(r for _, r in want_provider.values())
