@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions import day_number, top_k
+from carelens.functions.joins import left_join_skip_nulls
 
 # Claim-type labels of the two facility claims the measures use.
 SNF_LABEL = "Medicare Non-Swing Bed Skilled Nursing Facility (SNF) Claim"
@@ -328,21 +329,36 @@ def _thirty_day_index(
     return index, ip
 
 
-def _readmitted_index(index: DataFrame, ip: DataFrame, window_days: int) -> DataFrame:
-    """``(mbi, i_claim)`` of index pairs followed by another inpatient start within ``window_days``.
+def _readmitted_members(index: DataFrame, ip: DataFrame, window_days: int, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Per ``(mbi, *keys)`` of the index pairs: ``_readmitted``, whether any pair was followed by a readmission.
 
-    The band is an equi-join over the days it covers, and inpatient starts are
-    reduced to one row per (member, day) with their lowest and highest claim
-    id: a claim other than ``i_claim`` exists exactly when one of them differs.
+    A pair is followed by a readmission when an inpatient claim other than
+    its own starts 0..``window_days`` after the SNF end.  The band is an
+    equi-join over the days it covers; inpatient starts are reduced to one row
+    per (member, day) with their lowest and highest claim id, and a claim
+    other than ``i_claim`` starts that day exactly when one of them differs.
+    Pairs without an SNF end keep a NULL day, bypass the join and count as
+    discharged only.
     """
     starts = ip.where(F.col("clm_from_dt").isNotNull()).groupBy("mbi", day_number("clm_from_dt").alias("_day")).agg(
         F.min("claim_id").alias("_lo"), F.max("claim_id").alias("_hi")
     )
-    windows = _shifted(
-        index.where(F.col("s_thru").isNotNull()).select("mbi", "i_claim", "s_thru"), "s_thru", window_days, "_day"
-    ).select("mbi", "i_claim", "_day").distinct()
-    hits = windows.join(starts, ["mbi", "_day"]).groupBy("mbi", "i_claim").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
-    return hits.where((F.col("_lo") != F.col("i_claim")) | (F.col("_hi") != F.col("i_claim"))).select("mbi", "i_claim")
+    end = day_number("s_thru")
+    windows = index.select(
+        "mbi", "i_claim", *keys, F.explode_outer(F.sequence(end, end + F.lit(window_days))).alias("_day")
+    ).distinct()
+    hits = left_join_skip_nulls(windows, starts, ["mbi", "_day"])
+    other_claim = (F.col("_lo") != F.col("i_claim")) | (F.col("_hi") != F.col("i_claim"))
+    return hits.groupBy("mbi", *keys).agg(F.max(F.coalesce(other_claim, F.lit(False))).alias("_readmitted"))
+
+
+def _member_rate(members: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    counts = [
+        F.count(F.lit(1)).cast("long").alias("discharged_members"),
+        F.count_if(F.col("_readmitted")).cast("long").alias("readmitted_members"),
+    ]
+    grouped = members.groupBy(*keys).agg(*counts) if keys else members.agg(*counts)
+    return grouped.withColumn("readmission_rate", rate(F.col("readmitted_members"), F.col("discharged_members")))
 
 
 def readmission_rate_30d(
@@ -353,18 +369,11 @@ def readmission_rate_30d(
     Index pair: inpatient row ``i`` ending in ``year`` and SNF row ``s`` of the
     member starting 0..``transfer_days`` after.  A member is readmitted when
     for some index pair another inpatient claim ``r`` (id differing from
-    ``i``) starts 0..``window_days`` after ``s`` ends.
+    ``i``) starts 0..``window_days`` after ``s`` ends.  Discharged and
+    readmitted members come out of one pass over the index pairs.
     """
     index, ip = _thirty_day_index(stays, year, transfer_days)
-    discharged = index.select("mbi").distinct()
-    readmitted = _readmitted_index(index, ip, window_days).select("mbi").distinct()
-    counts = (
-        discharged.select(F.lit(1).alias("_d"), F.lit(0).alias("_r"))
-        .unionByName(readmitted.select(F.lit(0).alias("_d"), F.lit(1).alias("_r")))
-        .agg(F.coalesce(F.sum("_d"), F.lit(0)).cast("long").alias("discharged_members"),
-             F.coalesce(F.sum("_r"), F.lit(0)).cast("long").alias("readmitted_members"))
-    )
-    return counts.withColumn("readmission_rate", rate(F.col("readmitted_members"), F.col("discharged_members")))
+    return _member_rate(_readmitted_members(index, ip, window_days))
 
 
 def provider_readmission_rate_30d(
@@ -380,14 +389,8 @@ def provider_readmission_rate_30d(
     provider holding many members is a partial aggregate, not one task.
     """
     index, ip = _thirty_day_index(stays, year, transfer_days, keys=("pcp_npi",))
-    index = index.where(F.col("pcp_npi").isNotNull())
-    flagged = _readmitted_index(index, ip, window_days).withColumn("_r", F.lit(True))
-    pairs = index.select("pcp_npi", "mbi", "i_claim").distinct().join(flagged, ["mbi", "i_claim"], "left")
-    members = pairs.groupBy("pcp_npi", "mbi").agg(F.max(F.coalesce(F.col("_r"), F.lit(False))).alias("_readmitted"))
-    per_provider = members.groupBy("pcp_npi").agg(
-        F.count(F.lit(1)).alias("discharged_members"), F.count_if(F.col("_readmitted")).alias("readmitted_members")
-    )
-    return per_provider.withColumn("readmission_rate", rate(F.col("readmitted_members"), F.col("discharged_members")))
+    members = _readmitted_members(index.where(F.col("pcp_npi").isNotNull()), ip, window_days, keys=("pcp_npi",))
+    return _member_rate(members, keys=("pcp_npi",))
 
 
 def avg_length_of_stay_per_claim(stays: DataFrame, year: int = 2023, transfer_days: int = 3) -> DataFrame:
