@@ -75,6 +75,8 @@ def test_results_do_not_depend_on_partitioning(spark, data_root, parts):
         lambda c, r, s, e: stays.snf_measures(s),
         lambda c, r, s, e: intervals.coverage_spans(e),
         lambda c, r, s, e: stays.readmission_rate_30d(s),
+        lambda c, r, s, e: stays.provider_readmission_rate_30d(s),
+        lambda c, r, s, e: audit.received_before_service_ranked(c),
     ]
     for case in cases:
         base = case(claims, roster_rows, stay_rows, eligibility)
