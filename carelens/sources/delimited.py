@@ -4,6 +4,11 @@ Spark's CSV reader turns both ``,,`` and ``,"",`` into NULL unless the NULL
 marker is a sentinel.  These helpers write NULL as a sentinel, quote and
 escape with double quotes, keep leading and trailing spaces, and read back
 with multi-line records so line breaks inside fields survive.
+
+A multi-line read cannot split a file, so each file is one task; Spark's own
+writes produce one file per partition, which keeps reads parallel.  For a
+large landed file whose fields hold no line breaks, pass
+``multi_line=False`` and the scan splits it into blocks.
 """
 
 from __future__ import annotations
@@ -27,14 +32,14 @@ def _write_options(null_value: str) -> dict[str, str]:
     }
 
 
-def _read_options(null_value: str) -> dict[str, str]:
+def _read_options(null_value: str, multi_line: bool = True) -> dict[str, str]:
     return {
         "header": "true",
         "quote": '"',
         "escape": '"',
         "nullValue": null_value,
         "emptyValue": "",
-        "multiLine": "true",
+        "multiLine": "true" if multi_line else "false",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "mode": "FAILFAST",
@@ -47,9 +52,11 @@ def write_delimited(df: DataFrame, path: str, null_value: str = NULL_MARKER, mod
     return path
 
 
-def read_delimited_text(spark: SparkSession, path: str, null_value: str = NULL_MARKER) -> DataFrame:
+def read_delimited_text(
+    spark: SparkSession, path: str, null_value: str = NULL_MARKER, multi_line: bool = True
+) -> DataFrame:
     """Read CSV with a header, every column as text, no type inference."""
-    return spark.read.options(**_read_options(null_value)).option("inferSchema", "false").csv(path)
+    return spark.read.options(**_read_options(null_value, multi_line)).option("inferSchema", "false").csv(path)
 
 
 def read_delimited_typed(
@@ -58,12 +65,13 @@ def read_delimited_typed(
     schema: StructType,
     null_value: str = NULL_MARKER,
     date_format: str = "yyyy-MM-dd",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV with a header against a declared schema.
 
     Line ends may be LF or CR LF; a record that does not fit the schema fails
     the read rather than silently turning into NULLs.
     """
-    opts = _read_options(null_value)
+    opts = _read_options(null_value, multi_line)
     opts["dateFormat"] = date_format
     return spark.read.schema(schema).options(**opts).csv(path)

@@ -26,6 +26,21 @@ def test_delimited_round_trip_keeps_null_empty_breaks_and_zeros(spark):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
 
 
+def test_single_line_read_splits_one_file_and_keeps_values(spark):
+    rows = [(f"{i:05d}", None if i % 7 == 0 else ("" if i % 5 == 0 else f"name {i}"), f"  {i % 13}  ") for i in range(4000)]
+    df = spark.createDataFrame(rows, "zip string, name string, note string").coalesce(1)
+    path = write_delimited(df, tempfile.mkdtemp(prefix="rt-", dir="/tmp") + "/out")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        split = read_delimited_text(spark, path, multi_line=False)
+        whole = read_delimited_text(spark, path)
+        assert split.rdd.getNumPartitions() > 1 and whole.rdd.getNumPartitions() == 1
+        assert sorted(tuple(r) for r in split.collect()) == sorted(rows) == sorted(tuple(r) for r in whole.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_stage_roster_import_renames_only_when_absent(spark):
     df = spark.createDataFrame(
         [("1", "007", "Ann", "x@example.org", "kept")], "`row_seq` string, `Patient Chart Nbr` string, `Pat First Name` string, `Pat Email` string, `mrn_note` string"
