@@ -30,7 +30,14 @@ HOLDOUT_BUCKETS = 5
 
 
 def index_discharges(stays: DataFrame, transfer_days: int = 3, window_days: int = 30) -> DataFrame:
-    """One row per (inpatient claim, SNF claim) transfer with its readmission label."""
+    """One row per (inpatient claim, SNF claim) transfer with its readmission label.
+
+    Both claims need a member and both dates.  ``readmitted``: another
+    inpatient claim of the member (any claim id but the index one, end date
+    not needed) starts 0..``window_days`` after the SNF end.  Each transfer
+    row is labelled by its own SNF end, even when an SNF claim id is repeated
+    with other dates.
+    """
     base = stays.where(F.col("mbi").isNotNull() & F.col("clm_from_dt").isNotNull() & F.col("clm_thru_dt").isNotNull())
     ip = base.where(is_inpatient()).select(
         "mbi", F.col("claim_id").alias("ip_claim_id"), F.col("clm_from_dt").alias("ip_from"), F.col("clm_thru_dt").alias("ip_thru")
@@ -40,16 +47,17 @@ def index_discharges(stays: DataFrame, transfer_days: int = 3, window_days: int
     ).distinct()
     shifted = ip.withColumn("_day", F.explode(F.sequence(day_number("ip_thru"), day_number("ip_thru") + F.lit(transfer_days))))
     pairs = shifted.join(snf.withColumn("_day", day_number("snf_from")), ["mbi", "_day"]).drop("_day")
-    starts = base.where(is_inpatient()).groupBy("mbi", day_number("clm_from_dt").alias("_day")).agg(
-        F.min("claim_id").alias("_lo"), F.max("claim_id").alias("_hi")
-    )
-    window = pairs.select("mbi", "ip_claim_id", "snf_claim_id", F.explode(
+    starts = stays.where(is_inpatient() & F.col("mbi").isNotNull() & F.col("clm_from_dt").isNotNull()).groupBy(
+        "mbi", day_number("clm_from_dt").alias("_day")
+    ).agg(F.min("claim_id").alias("_lo"), F.max("claim_id").alias("_hi"))
+    label_keys = ["mbi", "ip_claim_id", "snf_thru"]
+    window = pairs.select(*label_keys, F.explode(
         F.sequence(day_number("snf_thru"), day_number("snf_thru") + F.lit(window_days))
-    ).alias("_day"))
-    hits = window.join(starts, ["mbi", "_day"]).groupBy("mbi", "ip_claim_id", "snf_claim_id").agg(
+    ).alias("_day")).distinct()
+    hits = window.join(starts, ["mbi", "_day"]).groupBy(*label_keys).agg(
         F.max((F.col("_lo") != F.col("ip_claim_id")) | (F.col("_hi") != F.col("ip_claim_id"))).alias("_readmitted")
     )
-    return pairs.join(hits, ["mbi", "ip_claim_id", "snf_claim_id"], "left").withColumn(
+    return pairs.join(hits, label_keys, "left").withColumn(
         "readmitted", F.coalesce(F.col("_readmitted"), F.lit(False))
     ).drop("_readmitted")
 

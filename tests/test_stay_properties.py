@@ -12,7 +12,7 @@ import random
 import pytest
 
 from carelens.functions import dense_global_rank
-from carelens.operators import intervals, stays
+from carelens.operators import intervals, risk, stays
 
 SNF, IP = stays.SNF_LABEL, stays.INPATIENT_LABEL
 KINDS = [SNF, IP, "Medicare Outpatient Claim", IP + " ", SNF.upper()]
@@ -208,3 +208,27 @@ def test_thirty_day_rates_equal_brute_force(spark, seed):
     got = {r["pcp_npi"]: (r["discharged_members"], r["readmitted_members"]) for r in stays.provider_readmission_rate_30d(df).collect()}
     assert got == want_provider
     assert any(r for _, r in want_provider.values())
+
+
+@pytest.mark.parametrize("seed", [31, 32])
+def test_transfer_outcomes_equal_brute_force(spark, seed):
+    rows = random_claims(seed, n=160)
+    # A repeated SNF claim id with other dates, labelled by its own end.
+    rows += [(5000, "M01", SNF, BASE + dt.timedelta(days=3), BASE + dt.timedelta(days=9), 7),
+             (5000, "M01", SNF, BASE + dt.timedelta(days=50), BASE + dt.timedelta(days=60), 7),
+             (5001, "M01", IP, BASE, BASE + dt.timedelta(days=2), 7),
+             (5002, "M01", IP, BASE + dt.timedelta(days=49), BASE + dt.timedelta(days=50), 7),
+             (5003, "M01", IP, BASE + dt.timedelta(days=80), None, 8)]
+    full = [r for r in rows if r[1] is not None and r[3] is not None and r[4] is not None]
+    ips = {(r[1], r[0], r[3], r[4]) for r in full if r[2] == IP}
+    snfs = {(r[1], r[0], r[3], r[4]) for r in full if r[2] == SNF}
+    starts = [r for r in rows if r[2] == IP and r[1] is not None and r[3] is not None]
+    want = sorted(
+        (i[0], i[1], i[2], i[3], s[1], s[2], s[3],
+         any(x[1] == i[0] and x[0] != i[1] and 0 <= (x[3] - s[3]).days <= 30 for x in starts))
+        for i in ips for s in snfs if i[0] == s[0] and 0 <= (s[2] - i[3]).days <= 3
+    )
+    got = sorted(tuple(r) for r in risk.index_discharges(spark.createDataFrame(rows, SCHEMA)).select(
+        "mbi", "ip_claim_id", "ip_from", "ip_thru", "snf_claim_id", "snf_from", "snf_thru", "readmitted").collect())
+    assert got == want
+    assert any(w[-1] for w in want) and not all(w[-1] for w in want)
