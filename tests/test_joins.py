@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from carelens.functions.joins import anti_join_skip_nulls, left_join_skip_nulls, outer_by_inner_and_anti
 
 
@@ -29,3 +31,23 @@ def test_outer_by_inner_and_anti_equals_left_join(spark):
     right = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), ("c", 4)], "k string, v int")
     plain = left.join(right, ["k"], "left").select("id", "k", "v")
     assert _rows(outer_by_inner_and_anti(left, right, ["k"])) == _rows(plain)
+
+
+
+def test_null_key_rows_spread_over_partitions(spark):
+    left = spark.createDataFrame([(i, None if i % 3 else f"k{i % 5}") for i in range(3000)], "id int, k string")
+    right = spark.createDataFrame([(f"k{i}", i) for i in range(5)], "k string, v int")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        joined = left_join_skip_nulls(left, right, ["k"])
+        assert _rows(joined) == _rows(left.join(right, ["k"], "left").select("id", "k", "v"))
+        parts = joined.where("k IS NULL").select(F.spark_partition_id().alias("p")).distinct().count()
+        assert parts > 1
+        kept = anti_join_skip_nulls(left, right.where("v < 3"), ["k"])
+        assert _rows(kept) == _rows(left.join(right.where("v < 3"), ["k"], "left_anti").select(*left.columns))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
