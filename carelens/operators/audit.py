@@ -198,8 +198,8 @@ def check_claims_contract(claims: DataFrame) -> DataFrame:
 
     Required fields, the unique claim id and the declared ``yyyy/dd/MM`` date
     type.  Reports counts only and changes no data.  The single-row scan totals
-    and the duplicate-id total are produced by two aggregates that are unioned
-    as long rows and summed, so no join is needed to put them side by side.
+    and the duplicate-id total come from two aggregates over the claims that
+    are unioned as long rows and summed, so no join puts them side by side.
     """
     def is_bad_date(c: str):
         return F.col(c).isNotNull() & strict_date(c).isNull()
@@ -215,13 +215,18 @@ def check_claims_contract(claims: DataFrame) -> DataFrame:
         F.count_if(is_bad_date("date_received")).alias("date_received|is_date"),
     )
     rules = [c for c in scans.columns if c != "row_count"]
+    # A zero-violation entry for the unique rule carries the row count; the
+    # duplicate total is added to it below.
     long_scans = scans.select(
         F.inline(
             F.array(
                 *[
                     F.struct(F.lit(r).alias("item"), F.col(r).alias("violations"), F.col("row_count").alias("row_count"))
                     for r in rules
-                ]
+                ],
+                F.struct(
+                    F.lit("claim_id|unique").alias("item"), F.lit(0).cast("long").alias("violations"), F.col("row_count").alias("row_count")
+                ),
             )
         )
     )
@@ -233,11 +238,7 @@ def check_claims_contract(claims: DataFrame) -> DataFrame:
         .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
         .select(F.lit("claim_id|unique").alias("item"), "violations", F.lit(0).cast("long").alias("row_count"))
     )
-    # A zero-violation placeholder for the unique rule carries the row count.
-    unique_row_count = scans.select(
-        F.lit("claim_id|unique").alias("item"), F.lit(0).cast("long").alias("violations"), "row_count"
-    )
-    combined = long_scans.unionByName(duplicated).unionByName(unique_row_count)
+    combined = long_scans.unionByName(duplicated)
     totals = combined.groupBy("item").agg(
         F.sum("violations").cast("long").alias("violations"), F.sum("row_count").cast("long").alias("row_count")
     )
