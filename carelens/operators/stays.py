@@ -337,7 +337,7 @@ def _readmitted_members(index: DataFrame, ip: DataFrame, window_days: int, keys:
     equi-join over the days it covers; inpatient starts are reduced to one row
     per (member, day) with their lowest and highest claim id, and a claim
     other than ``i_claim`` starts that day exactly when one of them differs.
-    Pairs without an SNF end keep a NULL day, bypass the join and count as
+    Pairs without an SNF end keep a NULL day, match nothing and count as
     discharged only.
     """
     starts = ip.where(F.col("clm_from_dt").isNotNull()).groupBy("mbi", day_number("clm_from_dt").alias("_day")).agg(
@@ -353,6 +353,7 @@ def _readmitted_members(index: DataFrame, ip: DataFrame, window_days: int, keys:
 
 
 def _member_rate(members: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Discharged and readmitted member counts and their rate, overall or per ``keys``."""
     counts = [
         F.count(F.lit(1)).cast("long").alias("discharged_members"),
         F.count_if(F.col("_readmitted")).cast("long").alias("readmitted_members"),
