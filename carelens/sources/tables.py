@@ -23,3 +23,10 @@ def work_dir(spark: SparkSession, job: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for job outputs")
     return f"{base.rstrip('/')}/carelens-jobs/{job}-{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` under the checkpoint folder and read it back: cuts lineage and survives lost executors."""
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
