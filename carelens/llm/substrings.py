@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -158,7 +159,7 @@ def remove_shared_substrings(docs: DataFrame, size: int = SIZE) -> DataFrame:
             text, ids = batch["text"], batch["doc_id"].to_pylist()
             kept, n_words, n_removed = _cut(text, batch[held].to_pylist(), ids, shared.value, size)
             columns = [batch[c] for c in names]
-            columns[at] = pa.compute.if_else(text.is_null(), None, kept)
+            columns[at] = pc.if_else(text.is_null(), None, kept)
             numbers = pa.StructArray.from_arrays(
                 [pa.array(n_words.astype(np.int64)), pa.array(n_removed.astype(np.int64))], ["n_words", "n_removed"]
             )
