@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from carelens.llm.words import find_words, mix, text_slices
 from carelens.sources import read_table
 
-TRAINING_ROWS = 6000
+TRAINING_ROWS = 4000
 THRESHOLD = 0.3
 _BITS = 17
 _BUCKETS = 2 << _BITS  # trigrams first, then words and pairs

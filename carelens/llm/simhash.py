@@ -80,7 +80,8 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
         F.explode(F.array(F.struct(F.lit(0).alias("half"), ball(low).alias("keys")), F.struct(F.lit(1).alias("half"), ball(high).alias("keys")))).alias("p"),
     ).select("a", F.col("p.half").alias("half"), F.explode("p.keys").alias("key"))
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
-    return probes.join(table, ["half", "key"]).where(near).select("a", "b")
+    # The file behind both sides is small, but each row becomes dozens: never broadcast them.
+    return probes.join(table.hint("merge"), ["half", "key"]).where(near).select("a", "b")
 
 
 def simhash_groups(docs: DataFrame, shingle: int = SHINGLE, max_distance: int = MAX_DISTANCE) -> DataFrame:
