@@ -24,20 +24,6 @@ def principal_diagnosis(claims: DataFrame, col: str = "diagnosis_codes", out: st
     return claims.withColumn(out, F.substring_index(F.col(col), "^", 1))
 
 
-def drop_null_codes(df: DataFrame, col: str) -> DataFrame:
-    """Rows that have a code."""
-    return df.where(F.col(col).isNotNull())
-
-
-def join_valid_codes(df: DataFrame, col: str, codes: DataFrame, code_col: str = "code") -> DataFrame:
-    """Rows whose ``col`` is on the list, once per matching list row (a repeated entry repeats the row).
-
-    For counting, prefer :func:`valid_procedure_counts`, which joins one row per code.
-    """
-    listed = codes.select(F.col(code_col).alias(col))
-    return df.join(listed, col)
-
-
 def code_frequency(df: DataFrame, col: str, out: str = "claim_count") -> DataFrame:
     """Row count per non-NULL value of ``col``; repeated rows count."""
     return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(out))

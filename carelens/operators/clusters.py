@@ -1,12 +1,8 @@
 """Connected groups of roster rows linked by a shared MRN or email.
 
-Rows and link keys form a bipartite graph.  Each round every key takes the
-smallest label of its rows and every row the smallest label of its keys
-(two grouped minimums, partial-aggregated so a key shared by many rows is
-cheap), then each label jumps to its own label's label, which halves chain
-lengths.  Labels are row ids of the same component, so the fixed point is the
-smallest row id of each component.  Every round's labels are checkpointed to
-cut the lineage, and the loop ends when no label changes.
+Every key links its rows to the smallest row id that carries it, so a key shared
+by many rows adds one link per row.  The groups are the connected components of
+those links, however long the chains are.
 """
 
 from __future__ import annotations
@@ -14,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelens.operators.components import connected_components
+
 
 def _link_keys(roster: DataFrame, row_id: str) -> DataFrame:
     mrn = F.trim(F.col("mrn"))
@@ -28,27 +26,13 @@ def _link_keys(roster: DataFrame, row_id: str) -> DataFrame:
     return keys.select(row_id, F.explode("_keys").alias("key")).where(F.col("key").isNotNull())
 
 
-def contact_clusters(roster: DataFrame, row_id: str = "row_seq", max_rounds: int = 64) -> DataFrame:
+def contact_clusters(roster: DataFrame, row_id: str = "row_seq") -> DataFrame:
     """``row_id``, ``cluster_id`` (smallest row id of the group) and ``cluster_size``."""
-    links = _link_keys(roster, row_id).checkpoint()
-    labels = roster.select(row_id, F.col(row_id).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = links.join(labels, row_id).groupBy("key").agg(F.min("label").alias("key_label"))
-        via_keys = links.join(key_label, "key").groupBy(row_id).agg(F.min("key_label").alias("via"))
-        spread = labels.join(via_keys, row_id, "left").select(
-            row_id,
-            F.col("label").alias("_old"),
-            F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("label"),
-        )
-        hop = spread.select(F.col(row_id).alias("_target"), F.col("label").alias("_hop"))
-        jumped = spread.join(hop, spread["label"] == hop["_target"], "left").select(
-            row_id, "_old", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped.select(row_id, "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"contact clusters did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(row_id, F.col("label").alias("cluster_id"), "cluster_size")
+    keys = _link_keys(roster, row_id)
+    first = keys.groupBy("key").agg(F.min(row_id).alias("_first"))
+    groups = connected_components(keys.join(first, "key"), row_id, "_first")
+    labels = roster.select(row_id).join(groups.withColumnRenamed("node", row_id), row_id, "left").select(
+        row_id, F.coalesce("component", row_id).alias("cluster_id")
+    )
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select(row_id, "cluster_id", "cluster_size")

@@ -1,16 +1,13 @@
-"""Interval chaining per key: coverage periods and care episodes.
+"""Interval chaining per member: coverage periods and care episodes.
 
-Both are "gaps and islands": intervals of one key, sorted by start, join the
+Both are "gaps and islands": intervals of one member, sorted by start, join the
 current island while the start is within ``gap`` days of the latest end seen
 so far.  Because starts are sorted, the latest end *of the current island*
-equals the latest end of *all* earlier intervals of the key, so the test is a
-running maximum.
+equals the latest end of *all* earlier intervals, so the test is a running maximum.
 
-The running maximum and the island numbers are computed in two levels so that
-no task ever holds all intervals of a key: intervals are bucketed into
-fixed-width chunks of start days; per-chunk summaries (one row per key and
-chunk) give each chunk its carried-in maximum and island offset, and only the
-chunk's own rows are ordered within one task.
+Intervals that start on one day are first merged into one row by a partial
+aggregate.  A member then has at most one row per calendar day, however many
+claims there are, and a single window numbers the islands in one scan.
 """
 
 from __future__ import annotations
@@ -23,42 +20,16 @@ from carelens.functions import day_number
 OPEN_END = 1 << 40
 
 
-def assign_islands(
-    df: DataFrame,
-    keys: list[str],
-    start: str,
-    end: str,
-    gap: int,
-    tiebreak: list[str],
-    out: str = "island_no",
-    chunk_days: int = 32,
-) -> DataFrame:
+def assign_islands(df: DataFrame, key: str, start: str, end: str, gap: int, tiebreak: str | None = None, out: str = "island_no") -> DataFrame:
     """Add ``out``: the 1-based island number of each row within its key.
 
-    A NULL ``end`` is open (it covers everything after its start).  Rows are
-    ordered by ``start`` then ``tiebreak``, which must make the order total.
+    ``end`` is a day number.  Rows are ordered by ``start`` then ``tiebreak``, which must make the order total.
     """
-    rows = df.withColumns(
-        {
-            "_s": day_number(start).cast("long"),
-            "_e": F.coalesce(day_number(end).cast("long"), F.lit(OPEN_END)),
-        }
-    ).withColumn("_chunk", F.floor(F.col("_s") / F.lit(chunk_days)))
-    chunks = Window.partitionBy(*keys).orderBy("_chunk")
-    before = chunks.rowsBetween(Window.unboundedPreceding, -1)
-    carry = rows.groupBy(*keys, "_chunk").agg(F.max("_e").alias("_chunk_max")).select(
-        *keys, "_chunk", F.max("_chunk_max").over(before).alias("_carry")
-    )
-    rows = rows.join(carry, [*keys, "_chunk"])
-    inside = Window.partitionBy(*keys, "_chunk").orderBy("_s", *tiebreak)
-    prev = F.greatest(F.col("_carry"), F.max("_e").over(inside.rowsBetween(Window.unboundedPreceding, -1)))
-    rows = rows.withColumn("_new", F.when(prev.isNull() | (F.col("_s") > prev + F.lit(gap)), 1).otherwise(0))
-    offsets = rows.groupBy(*keys, "_chunk").agg(F.sum("_new").alias("_chunk_new")).select(
-        *keys, "_chunk", F.coalesce(F.sum("_chunk_new").over(before), F.lit(0)).alias("_offset")
-    )
-    rows = rows.join(offsets, [*keys, "_chunk"])
-    number = F.col("_offset") + F.sum("_new").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return rows.withColumn(out, number.cast("int")).drop("_s", "_e", "_chunk", "_carry", "_new", "_offset")
+    along = Window.partitionBy(key).orderBy(start, *([tiebreak] if tiebreak else []))
+    latest = F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.when(latest.isNull() | (day_number(start) > latest + F.lit(gap)), 1).otherwise(0)
+    number = F.sum("_new").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return df.withColumn("_new", new).withColumn(out, number.cast("int")).drop("_new")
 
 
 def coverage_spans(eligibility: DataFrame) -> DataFrame:
@@ -67,14 +38,15 @@ def coverage_spans(eligibility: DataFrame) -> DataFrame:
     A period runs from its earliest start to its latest end, or is open
     (NULL end) if any merged span is open.  Repeated spans change nothing.
     """
-    spans = eligibility.where(F.col("mbi").isNotNull() & F.col("eligible_from").isNotNull()).select(
-        "mbi", "eligible_from", "eligible_thru"
-    ).distinct()
-    spans = spans.withColumn("_end_key", F.coalesce(day_number("eligible_thru").cast("long"), F.lit(OPEN_END)))
-    islands = assign_islands(spans, ["mbi"], "eligible_from", "eligible_thru", 1, ["_end_key"], out="_period")
+    days = (
+        eligibility.where(F.col("mbi").isNotNull() & F.col("eligible_from").isNotNull())
+        .groupBy("mbi", "eligible_from")
+        .agg(F.max(F.coalesce(day_number("eligible_thru").cast("long"), F.lit(OPEN_END))).alias("_end"), F.max("eligible_thru").alias("_thru"))
+    )
+    islands = assign_islands(days, "mbi", "eligible_from", "_end", 1, out="_period")
     return islands.groupBy("mbi", "_period").agg(
         F.min("eligible_from").alias("coverage_from"),
-        F.when(F.count_if(F.col("eligible_thru").isNull()) > 0, F.lit(None)).otherwise(F.max("eligible_thru")).cast("date").alias("coverage_thru"),
+        F.when(F.max("_end") == OPEN_END, F.lit(None)).otherwise(F.max("_thru")).cast("date").alias("coverage_thru"),
     ).drop("_period")
 
 
@@ -94,10 +66,20 @@ def care_episodes(stays: DataFrame, snf_label: str, inpatient_label: str, gap: i
     one_per_id = claims.groupBy("claim_id").agg(
         F.min(F.struct("mbi", "clm_from_dt", "clm_thru_dt", "claim_type_w_ed")).alias("_c")
     ).select("claim_id", "_c.*")
-    islands = assign_islands(one_per_id, ["mbi"], "clm_from_dt", "clm_thru_dt", gap, ["claim_id"], out="episode_no")
+    # A claim that ends more than ``gap`` days before its start does not hold the day together, so its
+    # place among the day's claims matters and it stays a row of its own.
+    backwards = F.datediff("clm_thru_dt", "clm_from_dt") < -gap
+    days = one_per_id.groupBy("mbi", "clm_from_dt", F.when(backwards, F.col("claim_id")).alias("_alone")).agg(
+        F.min("claim_id").alias("_first"),
+        F.max("clm_thru_dt").alias("_thru"),
+        F.max(day_number("clm_thru_dt")).alias("_end"),
+        F.count(F.lit(1)).alias("_claims"),
+        F.count_if(F.col("claim_type_w_ed") == F.lit(snf_label)).alias("_snf"),
+    )
+    islands = assign_islands(days, "mbi", "clm_from_dt", "_end", gap, "_first", out="episode_no")
     return islands.groupBy("mbi", "episode_no").agg(
         F.min("clm_from_dt").alias("episode_from"),
-        F.max("clm_thru_dt").alias("episode_thru"),
-        F.count(F.lit(1)).alias("claims"),
-        F.count_if(F.col("claim_type_w_ed") == F.lit(snf_label)).alias("snf_claims"),
+        F.max("_thru").alias("episode_thru"),
+        F.sum("_claims").alias("claims"),
+        F.sum("_snf").alias("snf_claims"),
     )

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions import day_number
-from carelens.operators.stays import is_inpatient, is_snf
+from carelens.operators.stays import admission_days, in_window, is_inpatient, is_snf
 
 FEATURES = ["ip_days", "snf_days", "prior_ip", "prior_snf", "prior_other", "covered"]
 HOLDOUT_BUCKETS = 5
@@ -34,7 +34,8 @@ def index_discharges(stays: DataFrame, transfer_days: int = 3, window_days: int
 
     Both claims need a member and both dates.  ``readmitted``: another
     inpatient claim of the member (any claim id but the index one, end date
-    not needed) starts 0..``window_days`` after the SNF end.  Each transfer
+    not needed) starts 0..``window_days`` after the SNF end; NULL if none did but
+    the data end before the window does.  Each transfer
     row is labelled by its own SNF end, even when an SNF claim id is repeated
     with other dates.
     """
@@ -47,18 +48,19 @@ def index_discharges(stays: DataFrame, transfer_days: int = 3, window_days: int
     ).distinct()
     shifted = ip.withColumn("_day", F.explode(F.sequence(day_number("ip_thru"), day_number("ip_thru") + F.lit(transfer_days))))
     pairs = shifted.join(snf.withColumn("_day", day_number("snf_from")), ["mbi", "_day"]).drop("_day")
-    starts = stays.where(is_inpatient() & F.col("mbi").isNotNull() & F.col("clm_from_dt").isNotNull()).groupBy(
-        "mbi", day_number("clm_from_dt").alias("_day")
-    ).agg(F.min("claim_id").alias("_lo"), F.max("claim_id").alias("_hi"))
+    ip_rows = stays.where(is_inpatient())
     label_keys = ["mbi", "ip_claim_id", "snf_thru"]
-    window = pairs.select(*label_keys, F.explode(
-        F.sequence(day_number("snf_thru"), day_number("snf_thru") + F.lit(window_days))
-    ).alias("_day")).distinct()
-    hits = window.join(starts, ["mbi", "_day"]).groupBy(*label_keys).agg(
-        F.max((F.col("_lo") != F.col("ip_claim_id")) | (F.col("_hi") != F.col("ip_claim_id"))).alias("_readmitted")
+    hits = (
+        in_window(pairs.select(*label_keys).distinct(), "snf_thru", admission_days(ip_rows), window_days)
+        .where((F.col("_lo") != F.col("ip_claim_id")) | (F.col("_hi") != F.col("ip_claim_id")))
+        .select(*label_keys, F.lit(True).alias("_readmitted"))
+        .distinct()
     )
+    # Past the last admission in the data, a window is only partly observed.
+    last = ip_rows.agg(F.max("clm_from_dt")).first()[0]
+    observed = F.date_add("snf_thru", window_days) <= F.lit(last)
     return pairs.join(hits, label_keys, "left").withColumn(
-        "readmitted", F.coalesce(F.col("_readmitted"), F.lit(False))
+        "readmitted", F.coalesce(F.col("_readmitted"), F.when(observed, F.lit(False)))
     ).drop("_readmitted")
 
 
@@ -70,10 +72,9 @@ def _prior_counts(stays: DataFrame, events: DataFrame, lookback_days: int = 365)
         is_inpatient().cast("int").alias("_ip"),
         is_snf().cast("int").alias("_snf"),
         (~is_inpatient() & ~is_snf()).cast("int").alias("_other"),
-        F.lit(None).cast("long").alias("_event"),
     )
     days = kinds.groupBy("mbi", "_day").agg(
-        F.sum("_ip").alias("_ip"), F.sum("_snf").alias("_snf"), F.sum("_other").alias("_other"), F.lit(None).cast("long").alias("_event")
+        F.sum("_ip").alias("_ip"), F.sum("_snf").alias("_snf"), F.sum("_other").alias("_other"), F.lit(None).cast(events.schema["_event_id"].dataType).alias("_event")
     )
     marks = events.select(
         "mbi", day_number("ip_from").alias("_day"), F.lit(0).cast("long").alias("_ip"), F.lit(0).cast("long").alias("_snf"),
@@ -91,8 +92,9 @@ def _prior_counts(stays: DataFrame, events: DataFrame, lookback_days: int = 365)
 
 def discharge_features(stays: DataFrame, eligibility: DataFrame) -> DataFrame:
     """Index discharges with their features and label."""
+    # The columns themselves identify an event; a hash of them could merge two.
     events = index_discharges(stays).withColumn(
-        "_event_id", F.xxhash64("mbi", "ip_claim_id", "snf_claim_id", "ip_thru", "snf_from", "snf_thru")
+        "_event_id", F.struct("mbi", "ip_claim_id", "snf_claim_id", "ip_from", "ip_thru", "snf_from", "snf_thru")
     )
     spans = eligibility.select(F.col("mbi").alias("_e_mbi"), "eligible_from", "eligible_thru").distinct()
     covered_cond = (
@@ -127,7 +129,7 @@ def fit_risk_model(features: DataFrame):
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
         ]
     )
-    return pipeline.fit(features.where(~F.col("holdout")))
+    return pipeline.fit(features.where(~F.col("holdout") & F.col("label").isNotNull()))
 
 
 def score_members(stays: DataFrame, eligibility: DataFrame) -> DataFrame:

@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions import day_number, top_k
-from carelens.functions.joins import left_join_skip_nulls
 
 # Claim-type labels of the two facility claims the measures use.
 SNF_LABEL = "Medicare Non-Swing Bed Skilled Nursing Facility (SNF) Claim"
@@ -53,12 +52,6 @@ def select_claim_kinds(stays: DataFrame) -> DataFrame:
     )
 
 
-def select_claim_type(stays: DataFrame, label: str, cols: list[str] | None = None) -> DataFrame:
-    """Rows with exactly ``label`` as claim type, projected to ``cols``."""
-    rows = stays.where(F.col("claim_type_w_ed") == F.lit(label))
-    return rows.select(*cols) if cols else rows
-
-
 def day_gap(end: Column, start: Column) -> Column:
     """Signed whole days from ``start`` to ``end``; a same-day stay is 0."""
     return F.datediff(end, start)
@@ -277,8 +270,8 @@ def drop_single_claim_members(stays: DataFrame) -> DataFrame:
     multi = (
         stays.where(F.col("mbi").isNotNull())
         .groupBy("mbi")
-        .agg(F.count_distinct("claim_id").alias("_claims"))
-        .where(F.col("_claims") >= 2)
+        .agg(F.min("claim_id").alias("_lo"), F.max("claim_id").alias("_hi"))
+        .where(F.col("_lo") != F.col("_hi"))
         .select("mbi")
     )
     return stays.join(multi, "mbi", "left_semi").select(*stays.columns)
@@ -329,27 +322,44 @@ def _thirty_day_index(
     return index, ip
 
 
+def admission_days(ip: DataFrame) -> DataFrame:
+    """Per member and day with an inpatient start, the lowest and highest claim id.
+
+    A claim other than a given one starts that day exactly when one of the two differs from it.
+    """
+    return ip.where(F.col("mbi").isNotNull() & F.col("clm_from_dt").isNotNull()).groupBy("mbi", day_number("clm_from_dt").alias("_day")).agg(
+        F.min("claim_id").alias("_lo"), F.max("claim_id").alias("_hi")
+    )
+
+
+def in_window(events: DataFrame, after: str, days: DataFrame, window_days: int) -> DataFrame:
+    """``events`` joined to the member's ``days`` that lie 0..``window_days`` after the date ``after``.
+
+    Days are grouped into buckets as long as the window, so a window touches two buckets at most.
+    """
+    width = F.lit(window_days + 1)
+    bucket = lambda day: F.floor(day / width)
+    first = day_number(after)
+    near = events.where(F.col(after).isNotNull()).withColumn("_bucket", F.explode(F.array_distinct(F.array(bucket(first), bucket(first + F.lit(window_days))))))
+    joined = near.join(days.withColumn("_bucket", bucket(F.col("_day"))), ["mbi", "_bucket"])
+    return joined.where((F.col("_day") >= first) & (F.col("_day") <= first + F.lit(window_days))).drop("_bucket")
+
+
 def _readmitted_members(index: DataFrame, ip: DataFrame, window_days: int, keys: tuple[str, ...] = ()) -> DataFrame:
     """Per ``(mbi, *keys)`` of the index pairs: ``_readmitted``, whether any pair was followed by a readmission.
 
     A pair is followed by a readmission when an inpatient claim other than
-    its own starts 0..``window_days`` after the SNF end.  The band is an
-    equi-join over the days it covers; inpatient starts are reduced to one row
-    per (member, day) with their lowest and highest claim id, and a claim
-    other than ``i_claim`` starts that day exactly when one of them differs.
-    Pairs without an SNF end keep a NULL day, match nothing and count as
-    discharged only.
+    its own starts 0..``window_days`` after the SNF end.  Pairs without an
+    SNF end count as discharged only.
     """
-    starts = ip.where(F.col("clm_from_dt").isNotNull()).groupBy("mbi", day_number("clm_from_dt").alias("_day")).agg(
-        F.min("claim_id").alias("_lo"), F.max("claim_id").alias("_hi")
+    members = index.select("mbi", *keys).distinct()
+    hits = (
+        in_window(index, "s_thru", admission_days(ip), window_days)
+        .where((F.col("_lo") != F.col("i_claim")) | (F.col("_hi") != F.col("i_claim")))
+        .select("mbi", *keys, F.lit(True).alias("_hit"))
+        .distinct()
     )
-    end = day_number("s_thru")
-    windows = index.select(
-        "mbi", "i_claim", *keys, F.explode_outer(F.sequence(end, end + F.lit(window_days))).alias("_day")
-    ).distinct()
-    hits = left_join_skip_nulls(windows, starts, ["mbi", "_day"])
-    other_claim = (F.col("_lo") != F.col("i_claim")) | (F.col("_hi") != F.col("i_claim"))
-    return hits.groupBy("mbi", *keys).agg(F.max(F.coalesce(other_claim, F.lit(False))).alias("_readmitted"))
+    return members.join(hits, ["mbi", *keys], "left").withColumn("_readmitted", F.coalesce("_hit", F.lit(False))).drop("_hit")
 
 
 def _member_rate(members: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:

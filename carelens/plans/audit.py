@@ -116,9 +116,8 @@ def run_claims_audit(spark: SparkSession, claims: DataFrame, cpt: DataFrame, icd
     Columns ``check_name``, ``rank``, ``code`` (text) and ``value`` (double).
     The per-code claim counts are written first and feed the valid-code
     ranking, the patient reach, the most common code and the missing-code
-    share.  All checks are then written in one job, partitioned by check so
-    each lands in its own table folder (``check_name=<check>``) and their
-    independent stages run side by side.  The claims are scanned four times
+    share.  Each check is then written as its own table (``checks/<check>``),
+    also when it has no rows.  The claims are scanned four times
     in all, each scan pruned to the columns its check needs.
     """
     counts_path = f"{out_dir}/procedure_counts"
@@ -152,10 +151,12 @@ def run_claims_audit(spark: SparkSession, claims: DataFrame, cpt: DataFrame, icd
             audit.most_common_procedure(claims, counts), F.lit(1), F.col("procedure_code"), F.col("count_procedure_code")
         ),
     }
-    combined = reduce(DataFrame.unionByName, [df.withColumn("check_name", F.lit(name)) for name, df in checks.items()])
-    checks_path = f"{out_dir}/checks"
-    combined.write.mode("errorifexists").partitionBy("check_name").parquet(checks_path)
-    return spark.read.parquet(checks_path).select("check_name", "rank", "code", "value")
+    written = []
+    for name, df in checks.items():
+        path = f"{out_dir}/checks/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        written.append(spark.read.schema(df.schema).parquet(path).select(F.lit(name).alias("check_name"), "rank", "code", "value"))
+    return reduce(DataFrame.unionByName, written)
 
 
 def claims_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

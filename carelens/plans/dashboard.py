@@ -63,12 +63,13 @@ def claims_by_provider(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_dashboard_datasets(spark: SparkSession, claims: DataFrame, patients: DataFrame, providers: DataFrame, out_dir: str) -> DataFrame:
     """Write each tile's dataset as its own table; return all tiles read back in long form.
 
-    The tiles are written in one job, partitioned by tile, so each lands in its
-    own folder (``tile=<name>``) and their aggregations run side by side.
+    A tile without groups is an empty table.
     """
-    path = f"{out_dir}/tiles"
-    ops.long_form(ops.tiles(claims, patients, providers)).write.mode("errorifexists").partitionBy("tile").parquet(path)
-    return spark.read.parquet(path).select("tile", "label", "value")
+    written = {}
+    for name, df in ops.tiles(claims, patients, providers).items():
+        df.write.mode("errorifexists").parquet(f"{out_dir}/tiles/{name}")
+        written[name] = spark.read.schema(df.schema).parquet(f"{out_dir}/tiles/{name}")
+    return ops.long_form(written)
 
 
 def dashboard_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelens.operators import intervals, stays as ops
 from carelens.sources import read_table, work_dir
@@ -19,6 +20,19 @@ def _eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "eligibility")
 
 
+def exact_gap_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The claim pairs thirty days apart behind the report's readmission counts.
+
+    ``measure`` 'member' pairs an inpatient end thirty days after an SNF start,
+    'provider' an SNF start thirty days after an inpatient end of the same provider.
+    """
+    stays = _stays(spark, tables_dir)
+    member = ops.exact_gap_pairs(stays, -30).withColumn("pcp_npi", F.lit(None).cast("long"))
+    provider = ops.exact_gap_pairs(stays, 30, ("mbi", "pcp_npi"))
+    columns = ["mbi", "pcp_npi", "snf_claim_id", "ip_claim_id"]
+    return member.select(F.lit("member").alias("measure"), *columns).union(provider.select(F.lit("provider").alias("measure"), *columns))
+
+
 def snf_and_inpatient_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SNF and inpatient claims tagged by kind."""
     return ops.select_claim_kinds(_stays(spark, tables_dir))

@@ -1,4 +1,4 @@
-"""Streaming jobs over a table file read as a stream.
+"""Streaming jobs over a table read as a stream.
 
 Each job streams ``<tables_dir>/<table>.parquet``, runs until it has caught
 up, then runs again from its checkpoint as a restart would, and returns the
@@ -19,7 +19,8 @@ def _stream_twice(spark: SparkSession, tables_dir: str, table: str, job: str, st
     folder = work_dir(spark, job)
     schema = read_table(spark, tables_dir, table).schema
     for _ in range(2):
-        stream = read_arrivals(spark, tables_dir, schema, glob=f"{table}.parquet")
+        # A pattern that only the table's own name matches reads a single file and a folder of part files alike.
+        stream = read_arrivals(spark, f"{tables_dir.rstrip('/')}/{table}.parque[t]", schema)
         step(stream, f"{folder}/out", f"{folder}/checkpoint")
     return f"{folder}/out"
 

@@ -4,7 +4,6 @@ from carelens.sources.tables import read_table, saved, work_dir
 from carelens.sources.delimited import (
     write_delimited,
     read_delimited_text,
-    read_delimited_typed,
 )
 
-__all__ = ["read_table", "saved", "work_dir", "write_delimited", "read_delimited_text", "read_delimited_typed"]
+__all__ = ["read_table", "saved", "work_dir", "write_delimited", "read_delimited_text"]

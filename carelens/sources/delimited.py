@@ -57,21 +57,3 @@ def read_delimited_text(
 ) -> DataFrame:
     """Read CSV with a header, every column as text, no type inference."""
     return spark.read.options(**_read_options(null_value, multi_line)).option("inferSchema", "false").csv(path)
-
-
-def read_delimited_typed(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    null_value: str = NULL_MARKER,
-    date_format: str = "yyyy-MM-dd",
-    multi_line: bool = True,
-) -> DataFrame:
-    """Read CSV with a header against a declared schema.
-
-    Line ends may be LF or CR LF; a record that does not fit the schema fails
-    the read rather than silently turning into NULLs.
-    """
-    opts = _read_options(null_value, multi_line)
-    opts["dateFormat"] = date_format
-    return spark.read.schema(schema).options(**opts).csv(path)

@@ -25,13 +25,14 @@ STAY_SCHEMA = StructType(
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType, date_format: str = "yyyy-MM-dd") -> DataFrame:
     """Read headed CSV against ``schema``; LF or CR LF line ends; bad records fail the read.
 
-    Empty fields are NULL, leading zeros of text columns are kept and no
+    A quote inside a quoted field is doubled.  Empty fields are NULL, leading zeros of text columns are kept and no
     surrounding spaces are trimmed.
     """
     return (
         spark.read.schema(schema)
         .option("header", "true")
         .option("mode", "FAILFAST")
+        .option("escape", '"')
         .option("dateFormat", date_format)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

@@ -67,7 +67,10 @@ def add_columns(df: DataFrame, names: tuple[str, ...] | list[str]) -> DataFrame:
     return df.withColumns({n: F.lit(None).cast("string") for n in missing}) if missing else df
 
 
-def stage_roster_import(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw roster CSV export as text and give it the standard columns."""
-    raw = read_delimited_text(spark, path)
+def stage_roster_import(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read a raw roster CSV export as text and give it the standard columns.
+
+    With ``multi_line=False`` one large file is read by many tasks; no field may then hold a line break.
+    """
+    raw = read_delimited_text(spark, path, multi_line=multi_line)
     return add_columns(rename_columns(raw, RAW_HEADERS), ENROLLMENT_OUTPUT_COLUMNS)

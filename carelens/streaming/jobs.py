@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.joins import left_join_skip_nulls
 from carelens.operators.stays import is_inpatient, is_snf
+from carelens.sources import saved
 from carelens.streaming.running import current_values, run_until_caught_up
 
 
@@ -42,7 +43,7 @@ def discharge_state(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     most three days after the latest inpatient end, whichever claim arrives
     first, so the state is exact however late a claim arrives.
     """
-    rows = stream.where(F.col("mbi").isNotNull() & F.col("pcp_npi").isNotNull())
+    rows = stream.where(F.col("mbi").isNotNull() & F.col("pcp_npi").isNotNull() & (is_snf() | is_inpatient()))
     run_until_caught_up(
         rows,
         ["mbi", "pcp_npi"],
@@ -56,6 +57,8 @@ def discharge_state(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
 
 
 def discharges_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current discharged members per provider, written as a table of its own and read back."""
     state = current_values(spark, out_dir, ["mbi", "pcp_npi"], ["first_snf", "last_ip"])
     discharged = state.where(F.datediff(F.col("first_snf"), F.col("last_ip")) <= 3)
-    return discharged.groupBy("pcp_npi").agg(F.count(F.lit(1)).alias("discharged_patients"))
+    counts = discharged.groupBy("pcp_npi").agg(F.count(F.lit(1)).alias("discharged_patients"))
+    return saved(counts, "provider-discharges")

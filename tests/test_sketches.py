@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from carelens.operators import sketches as sketch_ops
 from carelens.plans import sketches
 from tests.oracle import duckdb_rows
 
@@ -54,3 +55,9 @@ def test_heavy_hitters_bounds(spark, data_root, folder):
     for code, est in got.items():
         assert exact[code] >= 0.005 * n
         assert abs(est - exact[code]) <= 0.001 * n
+
+
+def test_estimate_of_a_group_beyond_the_exact_range(spark):
+    claims = spark.range(60000).selectExpr("concat('P', id) AS patient_id", "CAST(99 AS INT) AS procedure_code")
+    estimate = sketch_ops.approx_distinct_patients_per_procedure(claims).first()[1]
+    assert estimate != 60000 and abs(estimate - 60000) <= 0.05 * 60000

@@ -107,21 +107,23 @@ def sequential_islands(intervals_by_key, gap):
 
 
 @pytest.mark.parametrize("seed", [5, 6, 7])
-def test_chunked_islands_equal_sequential_scan(spark, seed):
+def test_episodes_equal_a_sequential_scan(spark, seed):
     rnd = random.Random(seed)
     rows = []
-    for i in range(150):
-        start = BASE + dt.timedelta(days=rnd.randrange(0, 400))
-        end = start + dt.timedelta(days=rnd.choice([0, 1, 3, 20, 70, -5]))
-        rows.append((f"K{rnd.randrange(3)}", i, start, end))
-    df = spark.createDataFrame(rows, "k string, tie int, s date, e date").repartition(4)
-    got = intervals.assign_islands(df, ["k"], "s", "e", 3, ["tie"], out="island", chunk_days=16)
-    got_map = {(r["k"], r["tie"]): r["island"] for r in got.collect()}
+    for i in range(400):
+        start = BASE + dt.timedelta(days=rnd.randrange(0, 300))
+        end = start + dt.timedelta(days=rnd.choice([0, 1, 3, 12, -2, -5, -20]))
+        rows.append((i, f"K{rnd.randrange(6)}", rnd.choice([IP, SNF]), start, end, 1))
+    got = intervals.care_episodes(spark.createDataFrame(rows, SCHEMA).repartition(4), SNF, IP)
     by_key = {}
-    for k, tie, s, e in rows:
-        by_key.setdefault(k, []).append(((s - BASE).days, (e - BASE).days, tie))
-    want = sequential_islands(by_key, 3)
-    assert got_map == {(k, tie): n for k, m in want.items() for tie, n in m.items()}
+    for i, k, _, s, e, _ in rows:
+        by_key.setdefault(k, []).append(((s - BASE).days, (e - BASE).days, i))
+    want = {}
+    for k, numbers in sequential_islands(by_key, 3).items():
+        for start, end, i in by_key[k]:
+            a, b, n = want.get((k, numbers[i]), (start, end, 0))
+            want[k, numbers[i]] = (min(a, start), max(b, end), n + 1)
+    assert {(r.mbi, r.episode_no): ((r.episode_from - BASE).days, (r.episode_thru - BASE).days, r.claims) for r in got.collect()} == want
 
 
 def test_coverage_spans_open_end_and_touching(spark):
@@ -223,9 +225,11 @@ def test_transfer_outcomes_equal_brute_force(spark, seed):
     ips = {(r[1], r[0], r[3], r[4]) for r in full if r[2] == IP}
     snfs = {(r[1], r[0], r[3], r[4]) for r in full if r[2] == SNF}
     starts = [r for r in rows if r[2] == IP and r[1] is not None and r[3] is not None]
+    last = max(x[3] for x in starts)
     want = sorted(
         (i[0], i[1], i[2], i[3], s[1], s[2], s[3],
-         any(x[1] == i[0] and x[0] != i[1] and 0 <= (x[3] - s[3]).days <= 30 for x in starts))
+         any(x[1] == i[0] and x[0] != i[1] and 0 <= (x[3] - s[3]).days <= 30 for x in starts)
+         or (False if s[3] + dt.timedelta(days=30) <= last else None))
         for i in ips for s in snfs if i[0] == s[0] and 0 <= (s[2] - i[3]).days <= 3
     )
     got = sorted(tuple(r) for r in risk.index_discharges(spark.createDataFrame(rows, SCHEMA)).select(
