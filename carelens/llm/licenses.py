@@ -63,6 +63,7 @@ def license_notices(docs: DataFrame) -> DataFrame:
         .groupBy("text_key", "notice", "label", "exact", "pairs", (F.col("place") - F.col("at")).alias("diagonal"))
         .agg(F.collect_set("at").alias("places"))
     )
+    votes = saved(votes, "license-votes")  # read twice below, and far smaller than the texts
     phrases = votes.where(F.col("exact") & (F.size("places") == F.col("pairs")))
     along = Window.partitionBy("text_key", "notice").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > MAX_SHIFT, F.lit(True))
