@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.ranking import dense_global_rank
+from carelens.llm.columns import free_name
 from carelens.sources import read_table, saved
 
 BUDGET = 1.5
@@ -71,7 +72,7 @@ def mix_sources(docs: DataFrame, budget: float = BUDGET, weights: tuple = WEIGHT
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     targets = water_fill(sources, budget * total, max_epochs)
 
-    order = F.xxhash64(F.col("doc_id"), F.lit(seed))
+    order = F.xxhash64(F.col("doc_id"), F.col("size"), F.lit(seed))
     placed = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select(
         "doc_id", "size", "place", "source_size", "target", order.alias("_order"), F.shiftrightunsigned(order, 64 - _SLOT_BITS).alias("_slot")
     )
@@ -92,12 +93,20 @@ def mix_sources(docs: DataFrame, budget: float = BUDGET, weights: tuple = WEIGHT
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: ``docs`` repeated and cut as taken, with ``copy`` and its ``words``."""
-    taken = mix_sources(docs).where("taken > 0").groupBy("doc_id").agg(F.first("size").alias("_size"), F.max("taken").alias("_taken"))
-    copies = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))
-    rows = docs.join(taken, "doc_id").withColumn("copy", F.explode(copies))
-    words = F.least(F.col("_size"), F.col("_taken") - (F.col("copy") - 1) * F.col("_size"))
-    text = F.when(words == F.col("_size"), F.col("text")).otherwise(
+    """The mix itself: ``docs`` repeated and cut as taken, with ``copy`` and its ``words``.
+
+    Columns of ``docs`` with these two names are replaced.
+    """
+    docs = docs.drop("copy", "words")
+    size, total = free_name(docs, "_size"), free_name(docs, "_taken")
+    taken = mix_sources(docs).where("taken > 0").groupBy("doc_id", "size").agg(F.max("taken").alias(total))
+    sized = docs.withColumn(size, word_count())
+    # Documents without an id are told apart by their size.
+    same = sized["doc_id"].eqNullSafe(taken["doc_id"]) & (sized[size] == taken["size"])
+    found = sized.join(taken, same).select(*[sized[c] for c in sized.columns], taken[total])
+    rows = found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col(total) / F.col(size)).cast("int"))))
+    words = F.least(F.col(size), F.col(total) - (F.col("copy") - 1) * F.col(size))
+    text = F.when(words == F.col(size), F.col("text")).otherwise(
         F.array_join(F.slice(F.split(F.regexp_replace("text", f"^{_SPACE}", ""), _SPACE), F.lit(1), words.cast("int")), " ")
     )
     return rows.withColumn("words", words).withColumn("text", text).select(*docs.columns, "copy", "words")

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelens.llm.bitfilter import bit_filter, passes
+from carelens.llm.columns import free_name
 from carelens.llm.words import find_words, text_slices
 from carelens.sources import read_table, saved
 
@@ -137,20 +138,18 @@ def _cut(text: pa.Array, paths: list, ids: list, packed: np.ndarray, size: int)
     return kept, words.counts, np.bincount(row[gone], minlength=len(text))
 
 
-def remove_shared_substrings(docs: DataFrame, size: int = SIZE) -> DataFrame:
-    """``docs`` with later copies of shared word sequences cut from ``text``, and a struct ``substrings``.
+def remove_shared_substrings(docs: DataFrame, size: int = SIZE, report: str = "substrings") -> DataFrame:
+    """``docs`` with later copies of shared word sequences cut from ``text``, and a struct named by ``report``.
 
-    ``substrings`` holds ``n_words`` before the cut and ``n_removed``.  All other
+    The struct holds ``n_words`` before the cut and ``n_removed``.  All other
     columns stay as they are; a text that loses nothing stays as it is, white space included.
     """
     paths, shared = shared_paths(docs, size)
-    held = "_paths"
-    while held in docs.columns:
-        held += "_"
+    held = free_name(docs, "_paths")
     by_doc = paths.groupBy(F.col("doc_id").alias("_source")).agg(F.collect_list(F.struct("start", "edges")).alias(held))
     joined = docs.join(by_doc, docs["doc_id"].cast("long") == by_doc["_source"], "left").drop(by_doc["_source"])
-    report = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    schema = T.StructType([*docs.schema.fields, T.StructField("substrings", report)])
+    numbers_type = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
+    schema = T.StructType([*docs.schema.fields, T.StructField(report, numbers_type)])
     names = docs.columns
     at = names.index("text")
 
@@ -163,7 +162,7 @@ def remove_shared_substrings(docs: DataFrame, size: int = SIZE) -> DataFrame:
             numbers = pa.StructArray.from_arrays(
                 [pa.array(n_words.astype(np.int64)), pa.array(n_removed.astype(np.int64))], ["n_words", "n_removed"]
             )
-            yield pa.RecordBatch.from_arrays([*columns, numbers], [*names, "substrings"])
+            yield pa.RecordBatch.from_arrays([*columns, numbers], [*names, report])
 
     return joined.mapInArrow(cut, schema)
 
