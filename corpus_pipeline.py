@@ -3,6 +3,7 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents it keeps.
 ``run`` applies all stages to the ``documents`` table; every result is written as
 Parquet under the session's checkpoint folder and read again for the next stage.
+Decisions name documents by ``doc_id``; a document without one is kept by every stage.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.llm.columns import free_name
 from carelens.llm.decontamination import contamination
 from carelens.llm.mixing import mixed_documents
 from carelens.llm.quality import THRESHOLD, quality_model, score_quality
@@ -37,9 +39,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_shared_substrings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without long word sequences of earlier ones; those with no words left go."""
-    cut = remove_shared_substrings(docs)
-    left = cut.where((F.col("substrings.n_removed") == 0) | (F.col("substrings.n_removed") < F.col("substrings.n_words")))
-    size = F.when(F.col("substrings.n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    report = free_name(docs, "substrings")
+    removed, words = F.col(f"{report}.n_removed"), F.col(f"{report}.n_words")
+    left = remove_shared_substrings(docs, report=report).where((removed == 0) | (removed < words))
+    size = F.when(removed > 0, F.length("text")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
