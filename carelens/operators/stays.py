@@ -163,9 +163,10 @@ def member_facts(
     each SNF row weighted by its number of qualifying inpatient rows.
     """
     tl = timeline(stays, keys)
-    w = Window.partitionBy(*keys).orderBy("_day")
-    later_ends = F.sum("ip_n").over(w.rangeBetween(-transfer_days, Window.unboundedFollowing))
-    offset_ends = F.sum("ip_n").over(w.rangeBetween(readmit_offset, readmit_offset))
+    # Latest day first: the later ends then lie behind each row and add up in one pass.
+    w = Window.partitionBy(*keys).orderBy(F.desc("_day"))
+    later_ends = F.sum("ip_n").over(w.rangeBetween(Window.unboundedPreceding, transfer_days))
+    offset_ends = F.sum("ip_n").over(w.rangeBetween(-readmit_offset, -readmit_offset))
     tl = tl.withColumns({"_w": F.coalesce(later_ends, F.lit(0)), "_r": F.coalesce(offset_ends, F.lit(0))})
     has_snf = F.col("snf_n") > 0
     return tl.groupBy(*keys).agg(
@@ -202,7 +203,7 @@ def discharged_members(stays: DataFrame) -> DataFrame:
     Exact without pairs: a member qualifies when its earliest SNF start minus
     its latest inpatient end is at most three days.
     """
-    sides = stays.where(F.col("mbi").isNotNull()).groupBy("mbi").agg(
+    sides = stays.where(F.col("mbi").isNotNull() & (is_snf() | is_inpatient())).groupBy("mbi").agg(
         F.min(F.when(is_snf(), F.col("clm_from_dt"))).alias("_first_snf"),
         F.max(F.when(is_inpatient(), F.col("clm_thru_dt"))).alias("_last_ip"),
     )
@@ -227,7 +228,8 @@ def avg_snf_length_of_stay(stays: DataFrame) -> DataFrame:
 
 def provider_discharges(stays: DataFrame) -> DataFrame:
     """Discharged members per provider; both claims must carry that provider."""
-    sides = stays.where(F.col("mbi").isNotNull() & F.col("pcp_npi").isNotNull()).groupBy("mbi", "pcp_npi").agg(
+    known = F.col("mbi").isNotNull() & F.col("pcp_npi").isNotNull()
+    sides = stays.where(known & (is_snf() | is_inpatient())).groupBy("mbi", "pcp_npi").agg(
         F.min(F.when(is_snf(), F.col("clm_from_dt"))).alias("_first_snf"),
         F.max(F.when(is_inpatient(), F.col("clm_thru_dt"))).alias("_last_ip"),
     )
