@@ -10,7 +10,7 @@ joins to the code lists only see one row per code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions import strict_date, top_k, dense_global_rank
@@ -122,17 +122,22 @@ def received_before_service(claims: DataFrame) -> DataFrame:
     return dated.where(F.col("received_dt") < F.col("service_dt")).select("claim_id")
 
 
+def repaired_dates() -> dict[str, Column]:
+    """``service_date``, from ``spill_date`` where its own text is unusable, and ``received_date``."""
+    return {
+        "service_date": F.coalesce(strict_date("date_service"), strict_date("spill_date")),
+        "received_date": strict_date("date_received"),
+    }
+
+
 def repair_service_date(claims: DataFrame) -> DataFrame:
     """Typed service and receipt dates, taking ``spill_date`` for unusable service text."""
-    service = strict_date("date_service")
-    spill = strict_date("spill_date")
     return claims.select(
         "claim_id",
         "patient_id",
-        F.coalesce(service, spill).alias("service_date"),
-        strict_date("date_received").alias("received_date"),
-        F.when(service.isNotNull(), F.lit("date_service"))
-        .when(spill.isNotNull(), F.lit("spill_date"))
+        *[date.alias(name) for name, date in repaired_dates().items()],
+        F.when(strict_date("date_service").isNotNull(), F.lit("date_service"))
+        .when(strict_date("spill_date").isNotNull(), F.lit("spill_date"))
         .alias("service_date_source"),
     )
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.joins import left_join_skip_nulls, outer_by_inner_and_anti
@@ -73,6 +73,28 @@ def claims_by_provider(claims: DataFrame, providers: DataFrame) -> DataFrame:
     )
 
 
+def provider_cost_index(claims: DataFrame, providers: DataFrame) -> DataFrame:
+    """Each provider's claim amounts against the mean amounts of the same diagnoses.
+
+    Claims are reduced to one row per provider and diagnosis first, so a
+    diagnosis's mean is taken over at most one row per provider.
+    """
+    counted = claims.where(F.col("provider_id").isNotNull() & F.col("diagnosis_code").isNotNull() & F.col("amount").isNotNull())
+    cells = counted.groupBy("provider_id", "diagnosis_code").agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_total"))
+    same = Window.partitionBy("diagnosis_code")
+    mean = F.sum("_total").over(same).cast("double") / F.sum("_n").over(same)
+    totals = cells.withColumn("_expected", F.col("_n") * mean).groupBy("provider_id").agg(
+        F.sum("_n").alias("claims_count"),
+        F.sum("_total").cast("decimal(28,2)").alias("total_amount"),
+        F.sum("_expected").alias("expected_amount"),
+    )
+    names = providers.select("provider_id", F.col("name").alias("provider_name"))
+    return totals.join(names, "provider_id", "left").select(
+        "provider_id", "provider_name", "claims_count", "total_amount", "expected_amount",
+        F.try_divide(F.col("total_amount").cast("double"), F.col("expected_amount")).alias("cost_index"),
+    )
+
+
 def tiles(claims: DataFrame, patients: DataFrame, providers: DataFrame) -> dict[str, DataFrame]:
     """The four tile datasets in long form: ``tile``, ``label`` (text), ``value`` (double)."""
     return {

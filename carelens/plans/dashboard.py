@@ -60,6 +60,11 @@ def claims_by_provider(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.claims_by_provider(_claims(spark, tables_dir), _providers(spark, tables_dir))
 
 
+def provider_cost_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Providers' claim amounts compared with what the same diagnoses cost on average."""
+    return ops.provider_cost_index(_claims(spark, tables_dir), _providers(spark, tables_dir))
+
+
 def run_dashboard_datasets(spark: SparkSession, claims: DataFrame, patients: DataFrame, providers: DataFrame, out_dir: str) -> DataFrame:
     """Write each tile's dataset as its own table; return all tiles read back in long form.
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.joins import left_join_skip_nulls
@@ -27,6 +29,15 @@ def claim_counts_result(spark: SparkSession, out_dir: str, cpt: DataFrame) -> Da
     )
 
 
+def growth_by_arrival(results: list[DataFrame]) -> DataFrame:
+    """Claim counts after each arrival in order, numbered from 1, with ``new_claims`` since the one before."""
+    numbered = [df.withColumn("arrival", F.lit(i)) for i, df in enumerate(results, 1)]
+    before = F.lag("claim_count").over(Window.partitionBy("procedure_code").orderBy("arrival"))
+    return reduce(DataFrame.unionByName, numbered).select(
+        "arrival", "procedure_code", "claim_count", (F.col("claim_count") - F.coalesce(before, F.lit(0))).alias("new_claims"), "valid"
+    )
+
+
 def claims_per_date(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Running claim count per claim date (NULL its own group)."""
     run_until_caught_up(stream, ["date"], [F.count(F.lit(1)).alias("total_claims")], out_dir, checkpoint)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 
-JOB_MODULES = ["audit", "roster", "enrollment", "stays", "dashboard", "sketches", "clusters", "streams", "risk"]
+JOB_MODULES = ["audit", "claims", "roster", "enrollment", "stays", "dashboard", "sketches", "clusters", "streams", "risk"]
 
 
 def _collect() -> dict:

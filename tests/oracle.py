@@ -43,6 +43,13 @@ def _norm(v):
     return v
 
 
+def _same(a, b) -> bool:
+    """Equal, or numbers whose last rounded digit may differ because their halves were rounded apart."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-12, abs_tol=1.5e-6)
+    return a == b
+
+
 def _key(row):
     return tuple((0, "") if v is None else (1, str(type(v).__name__), v) for v in row)
 
@@ -59,4 +66,4 @@ def assert_matches_sql(df: DataFrame, tables_dir: str, sql: str) -> None:
     want = normalized(want_rows)
     assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first differing row: spark={g} duckdb={w}"
+        assert len(g) == len(w) and all(map(_same, g, w)), f"first differing row: spark={g} duckdb={w}"

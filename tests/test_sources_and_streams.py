@@ -10,8 +10,8 @@ import os
 import random
 import tempfile
 
-
 from carelens.operators import clusters, risk, stays
+from carelens.plans.risk import facility_readmission_risk
 from carelens.sources import read_delimited_text, write_delimited
 from carelens.sources.roster_import import stage_roster_import
 from carelens.streaming import jobs
@@ -175,3 +175,11 @@ def test_risk_model_learns_a_planted_signal(spark):
     correct = sum((r["risk_score"] >= 0.5) == r["readmitted"] for r in held)
     assert correct / len(held) > 0.8
     assert scores.count() == 400
+
+
+def test_facility_history_predicts_readmissions(spark, data_root):
+    scores = facility_readmission_risk(spark, os.path.join(data_root, "sf0.01"))
+    held = scores.where("holdout and readmitted is not null").select("risk_score", "readmitted").collect()
+    back, not_back = ([r.risk_score for r in held if r.readmitted == x] for x in (True, False))
+    ahead = sum((a > b) + (a == b) / 2 for a in back for b in not_back)
+    assert ahead > 0.7 * len(back) * len(not_back) > 0
