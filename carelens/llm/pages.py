@@ -2,14 +2,14 @@
 
 Pages of one host share their layout.  Their element trees are merged into one
 site style tree: a node is a path of elements with their classes, and it knows in how
-many pages it occurs and how its contents are spread.  Contents that are the same on
+many distinct pages it occurs and how its contents are spread.  Contents that are the same on
 page after page have low entropy and belong to the layout; contents that differ are
 what the pages are about.  Nodes that declare their purpose (a navigation bar, a
 footer, a form, an advert) have no importance whatever they say, and an article
 declares the opposite.  Branches of low importance are removed from each page.
 
 Only counts per node and content are shuffled, so a host with a third of all pages is
-no larger than its layout.  Nodes seen on fewer than ``MIN_PAGES`` pages are kept.
+no larger than its layout.  Nodes seen on fewer than ``MIN_PAGES`` distinct pages are kept.
 
 A null or empty page has an empty text.  Pages with a null url form one site.
 Repeated pages get equal texts.  An empty table gives an empty result.
@@ -17,7 +17,7 @@ Repeated pages get equal texts.  An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -133,6 +133,10 @@ def _with_host(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", "html", host.alias("host"))
 
 
+def _hash(lines: Iterable[str]) -> int:
+    return xxhash.xxh64_intdigest("\n".join(lines)) >> 1
+
+
 def layout_nodes(pages: DataFrame) -> DataFrame:
     """The site style trees' nodes of low importance: ``host`` and their ``paths``."""
 
@@ -141,16 +145,19 @@ def layout_nodes(pages: DataFrame) -> DataFrame:
             rows = []
             for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
                 content: dict[str, list[str]] = {}
-                for path, _, line in page_blocks(html):
+                blocks = page_blocks(html)
+                page = _hash(line for _, _, line in blocks)
+                for path, _, line in blocks:
                     content.setdefault(path, []).append(line)
                 for path, lines in content.items():
-                    rows.append((host, path, xxhash.xxh64_intdigest("\n".join(lines)) >> 1))
-            columns = list(zip(*rows)) or [[]] * 3
+                    rows.append((host, path, _hash(lines), page))
+            columns = list(zip(*rows)) or [[]] * 4
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.string(), pa.int64()))], ["host", "path", "content"]
+                [pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64()))], ["host", "path", "content", "page"]
             )
 
-    found = _with_host(pages).select("host", "html").mapInArrow(run, "host string, path string, content long")
+    # Copies of a page say nothing about the layout, so each distinct page counts once.
+    found = _with_host(pages).select("host", "html").mapInArrow(run, "host string, path string, content long, page long").distinct()
     n, pages_seen = F.col("n"), F.sum("n")
     # Entropy of the node's contents, 1 if no two pages agree.
     entropy = (F.log(pages_seen) - F.sum(n * F.log(n)) / pages_seen) / F.log(pages_seen)

@@ -84,3 +84,16 @@ def test_main_text_of_pages(spark):
     got = [(r.page_id, r.text) for r in main_text(spark.createDataFrame([(*r, "c") for r in rows], "page_id long, url string, html string, host string").repartition(3)).collect()]
     want = [(i, f"story {i}") for i in range(8)] + [(100, "A & B one two three four five")] * 2 + [(101, ""), (102, ""), (103, "open <text")]
     assert sorted(got) == want
+
+
+def texts_of(spark, pages):
+    """Main texts of made-up pages of one host, in the order given."""
+    rows = [(i, "http://a.example.org/x", html) for i, html in enumerate(pages)]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()
+    return [r.text for r in sorted(found)]
+
+
+def test_copies_of_a_page_are_not_layout(spark):
+    page = "<body><div class='top'>Our site</div><div class='text'><p>story {}</p></div></body>"
+    assert texts_of(spark, [page.format(0)] * 6) == ["Our site story 0"] * 6
+    assert texts_of(spark, [page.format(max(0, i - 300)) for i in range(320)]) == [f"story {max(0, i - 300)}" for i in range(320)]
