@@ -39,7 +39,7 @@ INLINE = frozenset(
 )
 #: Elements that are never part of an article's text.
 ASIDE = frozenset(
-    "head title nav footer aside form button select textarea input script style noscript template iframe object svg canvas menu dialog".split()
+    "head title nav footer aside button select textarea input script style noscript template iframe object svg canvas menu dialog".split()
 )
 #: Words of classes, ids and roles that declare the same.
 ASIDE_WORDS = frozenset(
@@ -47,20 +47,31 @@ ASIDE_WORDS = frozenset(
     breadcrumbs sidebar footer masthead contentinfo complementary search cookie cookies consent notice alert gdpr popup modal overlay newsletter
     subscribe signup login share sharing social related recommended comment comments reply replies disqus discussion widget toolbar pagination""".split()
 )
+#: Words that make a class name tell of another element, as in ``has-sidebar``.
+ABOUT_OTHERS = frozenset("no not has with without".split())
 ARTICLE = frozenset(["article", "main"])
+#: Elements that hold the content of a page; whatever is around them is a wrapper.
+CONTENT = ARTICLE | {"html", "body"}
+#: Elements that leave a head open whose end tag is missing.
+IN_HEAD = frozenset("base basefont bgsound link meta title style script noscript noframes template".split())
 
 
-def _declared(tag: str, attributes: list) -> str:
-    """``aside``, ``article`` or nothing, as an element declares itself."""
-    if tag in ASIDE:
-        return "aside"
+def _is_aside(tag: str, attributes: list) -> bool:
+    """Whether an element is an aside whatever it contains."""
+    return tag in ASIDE or any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attributes)
+
+
+def _sounds_aside(tag: str, attributes: list) -> bool:
+    """Whether an element's names call it an aside, which is wrong if it turns out to hold the page's content."""
+    if tag in CONTENT:
+        return False
     for name, value in attributes:
-        if name in ("hidden",) or (name == "aria-hidden" and value == "true"):
-            return "aside"
         if name in ("class", "id", "role") and value:
-            if ASIDE_WORDS & set(value.lower().replace("-", " ").replace("_", " ").split()):
-                return "aside"
-    return "article" if tag in ARTICLE else ""
+            for one in value.lower().split():
+                words = set(one.replace("_", "-").split("-"))
+                if words & ASIDE_WORDS and not words & ABOUT_OTHERS:
+                    return True
+    return tag == "form"
 
 
 class _Blocks(HTMLParser):
@@ -68,35 +79,47 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, str]] = []  # tag, path, declared or inherited purpose
-        self.blocks: list[tuple[str, bool, str]] = []
-        self.text: list[str] = []
+        self.open: list[tuple[str, str, bool, bool, int]] = []  # tag, path, in an aside, in an article, number
+        self.outer: list[int] = [0]  # the element around each element; number 0 is the page
+        self.sounds_aside: list[bool] = [False]
+        self.found: list[tuple[str, bool, list[tuple[int, str]]]] = []
+        self.text: list[tuple[int, str]] = []  # pieces of the current block with their elements
+
+    def _top(self) -> tuple[str, str, bool, bool, int]:
+        return self.open[-1] if self.open else ("", "", False, False, 0)
 
     def _end_block(self) -> None:
         if self.text:
-            line = " ".join("".join(self.text).split())
-            if line:
-                _, path, purpose = self.open[-1] if self.open else ("", "", "")
-                self.blocks.append((path, purpose == "article", line))
-            self.text.clear()
+            _, path, _, inside, _ = self._top()
+            self.found.append((path, inside, self.text))
+            self.text = []
+
+    def _end_head(self) -> None:
+        self._end_block()
+        self._close("head")
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or (self._top()[0] == "head" and tag not in IN_HEAD):
+            self._end_head()
         if tag in VOID:
             if tag not in INLINE:
                 self._end_block()
             return
-        _, path, purpose = self.open[-1] if self.open else ("", "", "")
         if tag not in INLINE:
             self._end_block()
             if tag == "p" and any(x[0] == "p" for x in self.open[-3:]):
                 self._close("p")
-                _, path, purpose = self.open[-1] if self.open else ("", "", "")
+        _, path, aside, inside, outer = self._top()
+        if tag not in INLINE:
             names = next((v for k, v in attrs if k == "class" and v), "")
             path = f"{path}/{tag}.{names}" if names else f"{path}/{tag}"
-        own = _declared(tag, attrs) if purpose != "aside" else "aside"
-        if tag == "header" and purpose != "article":
-            own = "aside"
-        self.open.append((tag, path, own or purpose))
+        if tag in CONTENT:
+            for x in self.open:
+                self.sounds_aside[x[4]] = False
+        aside = aside or _is_aside(tag, attrs) or (tag == "header" and not inside)
+        self.open.append((tag, path, aside, inside or tag in ARTICLE, len(self.outer)))
+        self.outer.append(outer)
+        self.sounds_aside.append(_sounds_aside(tag, attrs))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -115,8 +138,19 @@ class _Blocks(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.open or self.open[-1][2] != "aside":
-            self.text.append(data)
+        if self._top()[0] == "head" and data.strip():
+            self._end_head()
+        _, _, aside, _, number = self._top()
+        if not aside:
+            self.text.append((number, data))
+
+    def blocks(self) -> list[tuple[str, bool, str]]:
+        self._end_block()
+        aside = self.sounds_aside.copy()
+        for i, outer in enumerate(self.outer):  # outer elements come first
+            aside[i] = aside[i] or aside[outer]
+        lines = ((path, inside, " ".join("".join(data for i, data in text if not aside[i]).split())) for path, inside, text in self.found)
+        return [x for x in lines if x[2]]
 
 
 def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
@@ -124,8 +158,7 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    parser._end_block()
-    return parser.blocks
+    return parser.blocks()
 
 
 def _with_host(pages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from carelens.llm.licenses import scan_licenses
 from carelens.llm.mixing import mix_sources, mixed_documents
-from carelens.llm.pages import main_text
+from carelens.llm.pages import main_text, page_blocks
 from carelens.llm.rules import apply_rules
 
 
@@ -97,3 +97,14 @@ def test_copies_of_a_page_are_not_layout(spark):
     page = "<body><div class='top'>Our site</div><div class='text'><p>story {}</p></div></body>"
     assert texts_of(spark, [page.format(0)] * 6) == ["Our site story 0"] * 6
     assert texts_of(spark, [page.format(max(0, i - 300)) for i in range(320)]) == [f"story {max(0, i - 300)}" for i in range(320)]
+
+
+def test_wrappers_of_the_content_are_no_asides():
+    def text(html):
+        return " ".join(line for _, _, line in page_blocks(html))
+
+    assert text("<html class='menu'><body class='no-sidebar popup'><p>story</p><div class='sidebar'>x</div>") == "story"
+    assert text("<div class='content has-sidebar'><p>story</p><div class='left-sidebar'>x</div></div>") == "story"
+    assert text("<div class='sidebar-layout'><form><main class='search'><p>story</p><form>x</form></main></form></div><form>y</form>") == "story"
+    assert text("<html><head><title>t</title><meta name='a'><body><p>story</p></body></html>") == "story"
+    assert text("<head><title>t</title><script>x</script><p>one</p> two") == text("<head><title>t</title>\none <p>two") == "one two"
