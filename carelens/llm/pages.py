@@ -2,14 +2,16 @@
 
 Pages of one host share their layout.  Their element trees are merged into one
 site style tree: a node is a path of elements with their classes, and it knows in how
-many distinct pages it occurs and how its contents are spread.  Contents that are the same on
-page after page have low entropy and belong to the layout; contents that differ are
+many distinct pages it occurs and how its contents are spread.  Contents that are the
+same on page after page have low entropy and belong to the layout; contents that differ are
 what the pages are about.  Nodes that declare their purpose (a navigation bar, a
-footer, a form, an advert) have no importance whatever they say, and an article
-declares the opposite.  Branches of low importance are removed from each page.
+footer, a form, an advert) have no importance whatever they say, and being in an
+article adds to it.  Branches of low importance are removed from each page, and so are
+single lines that nearly all pages repeat in a branch that stays.
 
-Only counts per node and content are shuffled, so a host with a third of all pages is
-no larger than its layout.  Nodes seen on fewer than ``MIN_PAGES`` distinct pages are kept.
+Only hashes of contents are shuffled, so a host with a third of all pages is
+no larger than its layout.  Nodes on fewer than ``MIN_PAGES`` distinct pages are kept.
+On sites without any other node, a page's articles are its text if they hold nearly all of it.
 
 A null or empty page has an empty text.  Pages with a null url form one site.
 Repeated pages get equal texts.  An empty table gives an empty result.
@@ -17,7 +19,7 @@ Repeated pages get equal texts.  An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -30,6 +32,9 @@ from carelens.sources import read_table, saved
 
 MIN_PAGES = 5
 MIN_IMPORTANCE = 0.3
+ARTICLE_IMPORTANCE = 0.15  # added to what is in an article; too little to keep what all pages repeat
+MAX_LINE_SHARE = 0.8  # of a node's pages; a line found on more is layout
+TRUSTED_SHARE = 0.75  # of a page's text in articles, for sites with too few pages for a style tree
 
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -166,50 +171,73 @@ def _with_host(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", "html", host.alias("host"))
 
 
-def _hash(lines: Iterable[str]) -> int:
-    return xxhash.xxh64_intdigest("\n".join(lines)) >> 1
+def _hash(*parts: str) -> int:
+    return xxhash.xxh64_intdigest("\n".join(parts)) >> 1
 
 
-def layout_nodes(pages: DataFrame) -> DataFrame:
-    """The site style trees' nodes of low importance: ``host`` and their ``paths``."""
+def site_layouts(pages: DataFrame) -> DataFrame:
+    """What the site style trees find unimportant: ``host`` and ``layout``, hashes of nodes and of lines in nodes.
+
+    A site whose nodes are all important has an empty layout, one with too few pages to tell has no row.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
             rows = []
             for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-                content: dict[str, list[str]] = {}
+                content: dict[tuple[str, bool], list[str]] = {}
                 blocks = page_blocks(html)
-                page = _hash(line for _, _, line in blocks)
-                for path, _, line in blocks:
-                    content.setdefault(path, []).append(line)
-                for path, lines in content.items():
-                    rows.append((host, path, _hash(lines), page))
-            columns = list(zip(*rows)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64()))], ["host", "path", "content", "page"]
-            )
+                page = _hash(*[line for _, _, line in blocks])
+                for path, inside, line in blocks:
+                    content.setdefault((path, inside), []).append(line)
+                for (path, inside), lines in content.items():
+                    node = _hash(path)
+                    rows.append((host, node, inside, True, _hash(*lines), page))
+                    rows += [(host, node, inside, False, _hash(path, line), page) for line in set(lines)]
+            columns = list(zip(*rows)) or [[]] * 6
+            kinds = (pa.string(), pa.int64(), pa.bool_(), pa.bool_(), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["host", "node", "inside", "whole", "content", "page"])
 
     # Copies of a page say nothing about the layout, so each distinct page counts once.
-    found = _with_host(pages).select("host", "html").mapInArrow(run, "host string, path string, content long, page long").distinct()
-    n, pages_seen = F.col("n"), F.sum("n")
+    schema = "host string, node long, inside boolean, whole boolean, content long, page long"
+    found = _with_host(pages).select("host", "html").mapInArrow(run, schema).distinct()
+    counts = saved(found.groupBy("host", "node", "inside", "whole", "content").agg(F.count(F.lit(1)).alias("n")), "layout-counts")
+    n, pages_seen = F.col("n"), F.col("pages")
+    raised = F.when(F.col("inside"), ARTICLE_IMPORTANCE).otherwise(0.0)
+    nodes = (
+        counts.where("whole").groupBy("host", "node", "inside")
+        .agg(F.sum("n").alias("pages"), F.sum(n * F.log(n)).alias("agreeing"))
+        .where(pages_seen >= MIN_PAGES)
+    )
     # Entropy of the node's contents, 1 if no two pages agree.
-    entropy = (F.log(pages_seen) - F.sum(n * F.log(n)) / pages_seen) / F.log(pages_seen)
-    nodes = found.groupBy("host", "path", "content").agg(F.count(F.lit(1)).alias("n")).groupBy("host", "path").agg(pages_seen.alias("pages"), entropy.alias("importance"))
-    low = nodes.where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < MIN_IMPORTANCE))
-    return low.groupBy("host").agg(F.collect_list("path").alias("paths"))
+    entropy = 1 - F.col("agreeing") / (pages_seen * F.log(pages_seen))
+    lines = counts.where(~F.col("whole") & (n >= MIN_PAGES)).join(nodes.select("host", "node", "pages"), ["host", "node"])
+    low_nodes = nodes.select("host", F.when(entropy + raised < MIN_IMPORTANCE, F.col("node")).alias("item"))
+    low_lines = lines.where(n > MAX_LINE_SHARE * pages_seen).select("host", F.col("content").alias("item"))
+    return low_nodes.union(low_lines).groupBy("host").agg(F.collect_list("item").alias("layout"))
+
+
+def _trusted_article(blocks: list[tuple[str, bool, str]]) -> list[tuple[str, bool, str]]:
+    """The blocks in articles if they are nearly the whole page, else all: teasers are articles too."""
+    article = [x for x in blocks if x[1]]
+    size, whole = (sum(len(line) for _, _, line in some) for some in (article, blocks))
+    return article if size >= TRUSTED_SHARE * whole else blocks
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every page."""
-    joined = _with_host(pages).join(saved(layout_nodes(pages), "layout-nodes"), "host", "left").select("page_id", "url", "html", "paths")
+    joined = _with_host(pages).join(saved(site_layouts(pages), "site-layouts"), "host", "left").select("page_id", "url", "html", "layout")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
             texts = []
-            for html, paths in zip(batch["html"].to_pylist(), batch["paths"].to_pylist()):
-                blocks, layout = page_blocks(html), set(paths or ())
-                whole = any(inside for _, inside, _ in blocks)
-                texts.append(" ".join(line for path, inside, line in blocks if inside or not (whole or path in layout)))
+            for html, items in zip(batch["html"].to_pylist(), batch["layout"].to_pylist()):
+                blocks, layout = page_blocks(html), set(items or ())
+                if items is None:
+                    blocks = _trusted_article(blocks)
+                elif layout:
+                    blocks = [x for x in blocks if _hash(x[0]) not in layout and _hash(x[0], x[2]) not in layout]
+                texts.append(" ".join(line for _, _, line in blocks))
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()

@@ -108,3 +108,13 @@ def test_wrappers_of_the_content_are_no_asides():
     assert text("<div class='sidebar-layout'><form><main class='search'><p>story</p><form>x</form></main></form></div><form>y</form>") == "story"
     assert text("<html><head><title>t</title><meta name='a'><body><p>story</p></body></html>") == "story"
     assert text("<head><title>t</title><script>x</script><p>one</p> two") == text("<head><title>t</title>\none <p>two") == "one two"
+
+
+def test_articles_are_judged_by_the_style_tree(spark):
+    page = "<body><div class='top'>Our site</div><div class='text'>story {0}</div><article class='card'><p>teaser {0}</p><p>Read on</p></article></body>"
+    assert texts_of(spark, [page.format(i) for i in range(12)]) == [f"story {i} teaser {i}" for i in range(12)]
+    # Two contents in turn: layout elsewhere, but not in an article.
+    page = "<body><div class='text'>story {0}</div><div class='side'>news {1}</div><main>news {1}</main></body>"
+    assert texts_of(spark, [page.format(i, i % 2) for i in range(30)]) == [f"story {i} news {i % 2}" for i in range(30)]
+    alone = "<body><div>the whole long story</div><article>teaser</article></body>"
+    assert texts_of(spark, [alone]) == ["the whole long story teaser"]
