@@ -2,8 +2,9 @@
 
 A document fails at once if it has fewer than ten words, or if more than a fifth of
 its words lie in five-word windows that the text repeats.  The others are compared
-with reference histograms of every language in the corpus, one of character classes and
-one of common words, by Jensen-Shannon distance.  A document is kept if some
+with reference histograms of languages in the corpus, one of character classes and
+one of common words, by Jensen-Shannon distance: those of the most frequent languages and
+of the document's own, or of all languages if it names none.  A document is kept if some
 language is near in both.  Texts too short for a stable histogram are not judged by it.
 
 Everything is computed by Spark's own functions, a row at a time, so nothing is
@@ -26,7 +27,7 @@ WINDOW = 5
 JUDGED_FROM = 30  # words
 MAX_CHARACTER_DISTANCE = 0.16
 MAX_WORD_DISTANCE = 0.36
-MAX_LANGUAGES = 200
+SHARED_LANGUAGES = 200  # most frequent ones, with which every document is compared
 
 #: Character classes of the histogram, besides all other characters.
 CLASSES = {"upper": r"\p{Lu}", "digit": r"\p{Nd}", "space": r"\s", "stop": r"[.,;:!?]", "symbol": r"[^\p{L}\p{M}\p{Nd}\s.,;:!?]"}
@@ -83,24 +84,24 @@ def _features(docs: DataFrame) -> DataFrame:
     )
 
 
-def _references(features: DataFrame, column: str, bins: int) -> dict[str, list[float]]:
-    """Mean share of each bin per language, of the ``MAX_LANGUAGES`` languages with most documents."""
-    total = F.aggregate(column, F.lit(0).cast("long"), lambda a, x: a + x)
-    rows = (
-        features.where("lang is not null").where(total > 0)
-        .groupBy("lang")
-        .agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.get(column, F.lit(i)) / total).alias(f"b{i}") for i in range(bins)])
-        .orderBy(F.desc("n"), "lang")
-        .limit(MAX_LANGUAGES)
+def _references(features: DataFrame) -> DataFrame:
+    """Mean share of each bin, ``classes`` and ``common``, of every language, with its number of documents ``n``."""
+
+    def shares(column: str, bins: int) -> Column:
+        total = F.nullif(F.aggregate(column, F.lit(0).cast("long"), lambda a, x: a + x), F.lit(0).cast("long"))
+        return F.array(*[F.avg(F.get(column, F.lit(i)) / total) for i in range(bins)]).alias(column)
+
+    means = features.where("lang is not null").groupBy("lang").agg(
+        F.count(F.lit(1)).alias("n"), shares("classes", len(CLASSES) + 1), shares("common", len(COMMON) + 1)
     )
-    return {r["lang"]: [r[f"b{i}"] for i in range(bins)] for r in rows.collect()}
+    return saved(means, "rule-references").where("classes[0] is not null and common[0] is not null")
 
 
-def _distance(column: str, reference: list[float]) -> Column:
+def _distance(column: str, reference: Column) -> Column:
     """Jensen-Shannon distance, 0 to 1, between a row's counts and a reference distribution."""
     total = F.aggregate(column, F.lit(0).cast("long"), lambda a, x: a + x)
     part = lambda p, m: F.when(p > 0, p * F.log2(p / m)).otherwise(F.lit(0.0))
-    pairs = F.arrays_zip(F.col(column).alias("c"), F.array(*[F.lit(float(x)) for x in reference]).alias("r"))
+    pairs = F.arrays_zip(F.col(column).alias("c"), reference.alias("r"))
 
     def term(x: Column) -> Column:
         p, q = x["c"] / total, x["r"]
@@ -109,15 +110,32 @@ def _distance(column: str, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(F.transform(pairs, term), F.lit(0.0), lambda a, x: a + x)))
 
 
+def _divergence(classes: Column, common: Column) -> Column:
+    """The larger of both distances to a language, each as a share of its limit."""
+    return F.greatest(_distance("classes", classes) / MAX_CHARACTER_DISTANCE, _distance("common", common) / MAX_WORD_DISTANCE)
+
+
+def _with_other_references(features: DataFrame, others: DataFrame) -> DataFrame:
+    """Add ``others``: the reference of a document's own language, or all if it names none."""
+    one = F.struct("classes", "common")
+    own = others.select(F.col("lang").alias("of"), F.array(one).alias("others"))
+    unnamed = others.agg(F.collect_list(one).alias("others")).select(F.lit(None).cast(features.schema["lang"].dataType).alias("of"), "others")
+    return features.join(own.union(unnamed), F.col("lang").eqNullSafe(F.col("of")), "left")
+
+
 def apply_rules(docs: DataFrame) -> DataFrame:
     """Counts, distances and verdict of every document; needs ``doc_id``, ``lang`` and ``text``."""
     features = saved(_features(docs), "rule-features")
-    classes = _references(features, "classes", len(CLASSES) + 1)
-    common = _references(features, "common", len(COMMON) + 1)
-    both = [F.struct((_distance("classes", classes[k]) / MAX_CHARACTER_DISTANCE).alias("c"), (_distance("common", common[k]) / MAX_WORD_DISTANCE).alias("w")) for k in classes if k in common]
-    worst = F.array_min(F.transform(F.array(*both), lambda x: F.greatest(x["c"], x["w"]))) if both else F.lit(0.0)
+    references = _references(features)
+    frequent = references.orderBy(F.desc("n"), "lang").limit(SHARED_LANGUAGES + 1).collect()
+    more, frequent = len(frequent) > SHARED_LANGUAGES, frequent[:SHARED_LANGUAGES]
+    literal = lambda shares: F.array(*[F.lit(float(x)) for x in shares])
+    nearest = F.array_min(F.array(*[_divergence(literal(r["classes"]), literal(r["common"])) for r in frequent])) if frequent else F.lit(0.0)
+    if more:
+        features = _with_other_references(features, references.where(~F.col("lang").isin([r["lang"] for r in frequent])))
+        nearest = F.least(nearest, F.array_min(F.transform("others", lambda x: _divergence(x["classes"], x["common"]))))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    judged = F.when(F.col("n_words") >= JUDGED_FROM, worst).otherwise(F.lit(0.0))
+    judged = F.when(F.col("n_words") >= JUDGED_FROM, nearest).otherwise(F.lit(0.0))
     return features.withColumn("base_failed", failed).withColumn("divergence", judged).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("divergence") <= 1)).alias("kept"), "divergence",

@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from carelens.llm import rules
 from carelens.llm.licenses import scan_licenses
 from carelens.llm.mixing import mix_sources, mixed_documents
 from carelens.llm.pages import main_text, page_blocks
@@ -118,3 +119,14 @@ def test_articles_are_judged_by_the_style_tree(spark):
     assert texts_of(spark, [page.format(i, i % 2) for i in range(30)]) == [f"story {i} news {i % 2}" for i in range(30)]
     alone = "<body><div>the whole long story</div><article>teaser</article></body>"
     assert texts_of(spark, [alone]) == ["the whole long story teaser"]
+
+
+def test_rare_languages_have_their_own_reference(spark, monkeypatch):
+    names = [x for x in vars(rules) if x.endswith("_LANGUAGES")]
+    monkeypatch.setattr(rules, names[0], 1)
+    pick = random.Random(3)
+    text = lambda letters: " ".join("".join(pick.choices(letters, k=6)) for _ in range(60))
+    rows = [(i, text("abcdefgh"), "aa") for i in range(9)] + [(i, text("ABCDEFGH"), "bb") for i in range(10, 14)] + [(i, text("01234567"), "cc") for i in range(20, 24)]
+    rows += [(30, text("01234567"), None), (31, text("#+=~^"), None)]
+    got = {r.doc_id: r.kept for r in apply_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert got == {r[0]: r[0] != 31 for r in rows}
