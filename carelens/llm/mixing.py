@@ -17,11 +17,10 @@ Repeated rows are mixed as separate documents.  An empty table gives an empty re
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.ranking import dense_global_rank
-from carelens.llm.columns import free_name
 from carelens.sources import read_table, saved
 
 BUDGET = 1.5
@@ -55,13 +54,14 @@ def water_fill(sources: DataFrame, budget: float, max_epochs: float = MAX_EPOCHS
         level = raised
 
 
-def mix_sources(docs: DataFrame, budget: float = BUDGET, weights: tuple = WEIGHTS, max_epochs: float = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
-    """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` for every document.
+def _rows(docs: DataFrame, kept: Column) -> DataFrame:
+    """``docs`` with their sizes, a random order that their contents decide, and what is ``kept`` of each row."""
+    order = F.xxhash64("doc_id", "text", F.lit(SEED))
+    return docs.select("doc_id", "source", word_count().alias("size"), order.alias("order"), kept.alias("kept"))
 
-    ``budget`` is the size of the mix as a multiple of all words.  ``taken`` counts
-    the words that the mix takes from a document, repetitions included.
-    """
-    sized = saved(docs.select("doc_id", "source", word_count().alias("size")), "sizes")
+
+def _taken(rows: DataFrame, sized: DataFrame, budget: float, weights: tuple, max_epochs: float) -> DataFrame:
+    """``rows`` with ``source_size``, ``target`` and ``taken``; ``sized`` are the same rows, saved, without what they keep."""
     ranks = dense_global_rank(sized, "source")
     known = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     ordered = known.join(ranks, "source", "left")
@@ -72,24 +72,33 @@ def mix_sources(docs: DataFrame, budget: float = BUDGET, weights: tuple = WEIGHT
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     targets = water_fill(sources, budget * total, max_epochs)
 
-    order = F.xxhash64(F.col("doc_id"), F.col("size"), F.lit(seed))
-    placed = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select(
-        "doc_id", "size", "place", "source_size", "target", order.alias("_order"), F.shiftrightunsigned(order, 64 - _SLOT_BITS).alias("_slot")
+    slot = F.shiftrightunsigned("order", 64 - _SLOT_BITS).alias("slot")
+    placed = lambda some: some.join(targets, some["source"].eqNullSafe(targets["source"])).select(
+        *[c for c in some.columns if c != "source"], "place", "source_size", "target", slot
     )
-    along = Window.partitionBy("place").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    along = Window.partitionBy("place").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     slots = (
-        placed.groupBy("place", "_slot")
-        .agg(F.sum("size").alias("_in_slot"))
-        .select("place", "_slot", F.coalesce(F.sum("_in_slot").over(along), F.lit(0)).alias("_before"))
+        placed(sized).groupBy("place", "slot")
+        .agg(F.sum("size").alias("in_slot"))
+        .select("place", "slot", F.coalesce(F.sum("in_slot").over(along), F.lit(0)).alias("before"))
     )
-    within = Window.partitionBy("place", "_slot").orderBy("_order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.col("_before") + F.coalesce(F.sum("size").over(within), F.lit(0))
+    within = Window.partitionBy("place", "slot").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0))
     whole = F.floor(F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
     rest = F.round(F.col("target") - whole * F.col("source_size")).cast("long")
     part = F.greatest(F.lit(0), F.least(F.col("size"), rest - before))
-    return placed.join(slots, ["place", "_slot"]).select(
-        "doc_id", "size", "source_size", "target", (whole * F.col("size") + part).cast("long").alias("taken")
-    )
+    return placed(rows).join(slots, ["place", "slot"]).withColumn("taken", (whole * F.col("size") + part).cast("long"))
+
+
+def mix_sources(docs: DataFrame, budget: float = BUDGET, weights: tuple = WEIGHTS, max_epochs: float = MAX_EPOCHS) -> DataFrame:
+    """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` for every document.
+
+    ``budget`` is the size of the mix as a multiple of all words.  ``taken`` counts
+    the words that the mix takes from a document, repetitions included.
+    """
+    rows = _rows(docs, F.lit(None))
+    sized = saved(rows.drop("kept"), "sizes")
+    return _taken(sized, sized, budget, weights, max_epochs).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
@@ -98,18 +107,15 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     Columns of ``docs`` with these two names are replaced.
     """
     docs = docs.drop("copy", "words")
-    size, total = free_name(docs, "_size"), free_name(docs, "_taken")
-    taken = mix_sources(docs).where("taken > 0").groupBy("doc_id", "size").agg(F.max("taken").alias(total))
-    sized = docs.withColumn(size, word_count())
-    # Documents without an id are told apart by their size.
-    same = sized["doc_id"].eqNullSafe(taken["doc_id"]) & (sized[size] == taken["size"])
-    found = sized.join(taken, same).select(*[sized[c] for c in sized.columns], taken[total])
-    rows = found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col(total) / F.col(size)).cast("int"))))
-    words = F.least(F.col(size), F.col(total) - (F.col("copy") - 1) * F.col(size))
-    text = F.when(words == F.col(size), F.col("text")).otherwise(
-        F.array_join(F.slice(F.split(F.regexp_replace("text", f"^{_SPACE}", ""), _SPACE), F.lit(1), words.cast("int")), " ")
+    rows = _rows(docs, F.struct(*docs.columns))
+    mixed = _taken(rows, saved(rows.drop("kept"), "sizes"), BUDGET, WEIGHTS, MAX_EPOCHS).where("taken > 0")
+    copies = mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
+    words = F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size"))
+    text = F.when(words == F.col("size"), F.col("kept.text")).otherwise(
+        F.array_join(F.slice(F.split(F.regexp_replace("kept.text", f"^{_SPACE}", ""), _SPACE), F.lit(1), words.cast("int")), " ")
     )
-    return rows.withColumn("words", words).withColumn("text", text).select(*docs.columns, "copy", "words")
+    columns = [text.alias(c) if c == "text" else F.col("kept").getField(c).alias(c) for c in docs.columns]
+    return copies.select(*columns, "copy", words.alias("words"))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

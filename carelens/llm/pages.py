@@ -4,7 +4,8 @@ Pages of one host share their layout.  Their element trees are merged into one
 site style tree: a node is a path of elements with their classes, and it knows in how
 many distinct pages it occurs and how its contents are spread.  Contents that are the
 same on page after page have low entropy and belong to the layout; contents that differ are
-what the pages are about.  Nodes that declare their purpose (a navigation bar, a
+what the pages are about.  Of a list of links the form counts instead: a menu may name other
+pages each time, but it has as many entries on every page.  Nodes that declare their purpose (a navigation bar, a
 footer, a form, an advert) have no importance whatever they say, and being in an
 article adds to it.  Branches of low importance are removed from each page, and so are
 single lines that nearly all pages repeat in a branch that stays.
@@ -52,8 +53,13 @@ ASIDE_WORDS = frozenset(
     breadcrumbs sidebar footer masthead contentinfo complementary search cookie cookies consent notice alert gdpr popup modal overlay newsletter
     subscribe signup login share sharing social related recommended comment comments reply replies disqus discussion widget toolbar pagination""".split()
 )
+#: Those for what readers and other pages say, which may come in articles of its own.
+COMPANION_WORDS = frozenset("comment comments reply replies related recommended".split())
 #: Words that make a class name tell of another element, as in ``has-sidebar``.
-ABOUT_OTHERS = frozenset("no not has with without".split())
+ABOUT_OTHERS = frozenset("no not has with without open closed enabled disabled".split())
+#: Elements that hold a piece of text; in an article their class names do not matter.
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+MENU_LINKS = 3  # from which on links form a list
 ARTICLE = frozenset(["article", "main"])
 #: Elements that hold the content of a page; whatever is around them is a wrapper.
 CONTENT = ARTICLE | {"html", "body"}
@@ -61,22 +67,29 @@ CONTENT = ARTICLE | {"html", "body"}
 IN_HEAD = frozenset("base basefont bgsound link meta title style script noscript noframes template".split())
 
 
-def _is_aside(tag: str, attributes: list) -> bool:
+def _names(attributes: list) -> set[str]:
+    """Words of an element's class, id and role that tell of the element itself."""
+    found: set[str] = set()
+    for name, value in attributes:
+        if name in ("class", "id", "role") and value:
+            parts = (set(one.replace("_", "-").split("-")) for one in value.lower().split())
+            found.update(*(words for words in parts if not words & ABOUT_OTHERS))
+    return found
+
+
+def _is_aside(tag: str, attributes: list, inside: bool) -> bool:
     """Whether an element is an aside whatever it contains."""
-    return tag in ASIDE or any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attributes)
+    if tag in ASIDE or any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attributes):
+        return True
+    named = tag in ("html", "body", "main") or (inside and tag in PARAGRAPHS)
+    return not named and bool(_names(attributes) & COMPANION_WORDS)
 
 
-def _sounds_aside(tag: str, attributes: list) -> bool:
+def _sounds_aside(tag: str, attributes: list, inside: bool) -> bool:
     """Whether an element's names call it an aside, which is wrong if it turns out to hold the page's content."""
-    if tag in CONTENT:
+    if tag in CONTENT or (inside and tag in PARAGRAPHS):
         return False
-    for name, value in attributes:
-        if name in ("class", "id", "role") and value:
-            for one in value.lower().split():
-                words = set(one.replace("_", "-").split("-"))
-                if words & ASIDE_WORDS and not words & ABOUT_OTHERS:
-                    return True
-    return tag == "form"
+    return tag == "form" or bool(_names(attributes) & ASIDE_WORDS)
 
 
 class _Blocks(HTMLParser):
@@ -87,6 +100,7 @@ class _Blocks(HTMLParser):
         self.open: list[tuple[str, str, bool, bool, int]] = []  # tag, path, in an aside, in an article, number
         self.outer: list[int] = [0]  # the element around each element; number 0 is the page
         self.sounds_aside: list[bool] = [False]
+        self.linked: list[bool] = [False]
         self.found: list[tuple[str, bool, list[tuple[int, str]]]] = []
         self.text: list[tuple[int, str]] = []  # pieces of the current block with their elements
 
@@ -118,13 +132,15 @@ class _Blocks(HTMLParser):
         if tag not in INLINE:
             names = next((v for k, v in attrs if k == "class" and v), "")
             path = f"{path}/{tag}.{names}" if names else f"{path}/{tag}"
-        if tag in CONTENT:
+        aside = aside or _is_aside(tag, attrs, inside)
+        if tag in CONTENT and not aside:
             for x in self.open:
                 self.sounds_aside[x[4]] = False
-        aside = aside or _is_aside(tag, attrs) or (tag == "header" and not inside)
+        aside = aside or (tag == "header" and not inside)
         self.open.append((tag, path, aside, inside or tag in ARTICLE, len(self.outer)))
         self.outer.append(outer)
-        self.sounds_aside.append(_sounds_aside(tag, attrs))
+        self.sounds_aside.append(_sounds_aside(tag, attrs, inside))
+        self.linked.append(tag == "a" or self.linked[outer])
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -154,8 +170,14 @@ class _Blocks(HTMLParser):
         aside = self.sounds_aside.copy()
         for i, outer in enumerate(self.outer):  # outer elements come first
             aside[i] = aside[i] or aside[outer]
-        lines = ((path, inside, " ".join("".join(data for i, data in text if not aside[i]).split())) for path, inside, text in self.found)
-        return [x for x in lines if x[2]]
+        lines = []
+        for path, inside, text in self.found:
+            kept = [(i, data) for i, data in text if not aside[i]]
+            line = " ".join("".join(data for _, data in kept).split())
+            if line:
+                links = all(self.linked[i] for i, data in kept if data.strip())
+                lines.append((f"{path}/a" if links else path, inside, line))
+        return lines
 
 
 def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
@@ -192,7 +214,8 @@ def site_layouts(pages: DataFrame) -> DataFrame:
                     content.setdefault((path, inside), []).append(line)
                 for (path, inside), lines in content.items():
                     node = _hash(path)
-                    rows.append((host, node, inside, True, _hash(*lines), page))
+                    menu = path.endswith("/a") and len(lines) >= MENU_LINKS
+                    rows.append((host, node, inside, True, _hash(str(len(lines)) if menu else "", *([] if menu else lines)), page))
                     rows += [(host, node, inside, False, _hash(path, line), page) for line in set(lines)]
             columns = list(zip(*rows)) or [[]] * 6
             kinds = (pa.string(), pa.int64(), pa.bool_(), pa.bool_(), pa.int64(), pa.int64())

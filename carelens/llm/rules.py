@@ -2,21 +2,24 @@
 
 A document fails at once if it has fewer than ten words, or if more than a fifth of
 its words lie in five-word windows that the text repeats.  The others are compared
-with reference histograms of languages in the corpus, one of character classes and
-one of common words, by Jensen-Shannon distance: those of the most frequent languages and
-of the document's own, or of all languages if it names none.  A document is kept if some
-language is near in both.  Texts too short for a stable histogram are not judged by it.
-
-Everything is computed by Spark's own functions, a row at a time, so nothing is
-shuffled but one small row per document.  Null texts have no words.  Repeated rows get
-equal results.  If no document names its language, only the base rules apply.
+with reference histograms of their language, one of character classes and one of
+common words, by Jensen-Shannon distance, and kept if both are near.  The common words
+of each language are learned from all its documents, so any language has its own.
+Texts too short for a stable histogram are not judged by it, and short ones get more room.
+
+Documents that name no language are compared by character classes only, with the mean of
+all documents.  So every document meets one reference, however many languages there are.
+
+Everything is computed by Spark's own functions.  What is shuffled are word counts per
+language, added up in each task first, and one small row per document.  Null texts have
+no words.  Repeated rows get equal results.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.sources import read_table, saved
@@ -26,15 +29,14 @@ MAX_REPEATED_PERCENT = 20
 WINDOW = 5
 JUDGED_FROM = 30  # words
 MAX_CHARACTER_DISTANCE = 0.16
-MAX_WORD_DISTANCE = 0.36
-SHARED_LANGUAGES = 200  # most frequent ones, with which every document is compared
+MAX_WORD_DISTANCE = 0.2
+COMMON_WORDS = 16  # of each language
+#: What chance adds to the squared distances, times the number of words.
+CHARACTER_ROOM, WORD_ROOM = 2.5, 12
 
 #: Character classes of the histogram, besides all other characters.
 CLASSES = {"upper": r"\p{Lu}", "digit": r"\p{Nd}", "space": r"\s", "stop": r"[.,;:!?]", "symbol": r"[^\p{L}\p{M}\p{Nd}\s.,;:!?]"}
 
-#: Common words of English, German, French and Spanish.
-COMMON = ["the", "of", "and", "in", "der", "die", "und", "den", "de", "la", "les", "des", "que", "el", "y", "est"]
-
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, which is computed once however often ``body`` uses it."""
@@ -58,6 +60,38 @@ def _repeated_words(hashes: Column) -> Column:
     return _let(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0)).otherwise(covered(w)))
 
 
+def _total(counts: str) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda a, x: a + x)
+
+
+def _plain() -> Column:
+    """The text in lower case, its words apart by two spaces and nothing else."""
+    return F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{Nd}]+", "  "))
+
+
+def common_words(docs: DataFrame, count: int = COMMON_WORDS) -> DataFrame:
+    """``lang`` and its most frequent ``words``, counted over all documents; ties by the word itself."""
+    counts = docs.where("lang is not null").select("lang", F.explode(F.split(_plain(), "  ")).alias("word")).where("word != ''").groupBy("lang", "word").count()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    best = counts.withColumn("rank", rank).where(F.col("rank") <= count)
+    return best.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word"))).alias("ranked")).select("lang", F.col("ranked.word").alias("words"))
+
+
+def _with_common(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``lang``, ``text`` and ``common``: how often the text has each common word of its language, and others."""
+    words = saved(common_words(docs), "common-words")
+    plain = docs.select("doc_id", "lang", "text", _plain().alias("plain")).join(words, "lang", "left")
+    spaced = plain.withColumn("spaced", F.concat(F.lit(" "), "plain", F.lit(" ")))
+    # A word's share is what the text loses without it.
+    lost = lambda part: F.octet_length("spaced") - F.octet_length(F.replace("spaced", part))
+    common = [F.get("words", F.lit(i)) for i in range(COMMON_WORDS)]
+    each = [F.coalesce(lost(F.concat(F.lit(" "), w, F.lit(" "))) / (F.octet_length(w) + 2), F.lit(0)) for w in common]
+    size = F.when(F.col("plain") != "", lost(F.lit("  ")) / 2 + 1).otherwise(0)
+    counted = spaced.withColumn("common", F.array(*each).cast("array<bigint>")).withColumn("size", size.cast("long"))
+    known = F.col("words").isNotNull() & F.col("text").isNotNull()
+    return counted.select("doc_id", "lang", "text", F.when(known, F.concat("common", F.array(F.col("size") - _total("common")))).alias("common"))
+
+
 def _features(docs: DataFrame) -> DataFrame:
     """Counts per document: those of the base rules, and both histograms."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -65,7 +99,6 @@ def _features(docs: DataFrame) -> DataFrame:
     words = F.filter(F.split(text, "[\t-\r ]+"), lambda w: w != "")
     hashes = F.transform(words, lambda w: F.xxhash64(w))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike("[^\t-\r ]"))
-    common = [F.size(F.split(F.lower(text), f" {w} ", -1)) - 1 for w in COMMON]
     base = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), "lang",
         _let(hashes, lambda h: F.struct(F.size(h).cast("long").alias("n_words"), _repeated_words(h).cast("long").alias("n_repeat_words"))).alias("w"),
@@ -73,75 +106,57 @@ def _features(docs: DataFrame) -> DataFrame:
         count("[#*$%&|<>]").alias("n_symbols"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         F.array(*[count(p) for p in CLASSES.values()]).alias("classes"),
-        F.length(text).cast("long").alias("chars"),
-        F.array(*common).cast("array<bigint>").alias("common"),
+        F.length(text).cast("long").alias("chars"), "common",
     )
-    rest = lambda whole, parts: F.greatest(F.lit(0), whole - F.aggregate(parts, F.lit(0).cast("long"), lambda a, x: a + x))
     return base.select(
         "doc_id", "lang", "w.n_words", "word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words",
-        F.concat("classes", F.array(rest(F.col("chars"), F.col("classes")))).alias("classes"),
-        F.concat("common", F.array(rest(F.col("w.n_words"), F.col("common")))).alias("common"),
+        F.concat("classes", F.array(F.greatest(F.lit(0), F.col("chars") - _total("classes")))).alias("classes"), "common",
     )
 
 
 def _references(features: DataFrame) -> DataFrame:
-    """Mean share of each bin, ``classes`` and ``common``, of every language, with its number of documents ``n``."""
+    """Mean share of each bin, ``class_shares`` and ``word_shares``, for every language, and for all documents as ``lang`` null."""
 
     def shares(column: str, bins: int) -> Column:
-        total = F.nullif(F.aggregate(column, F.lit(0).cast("long"), lambda a, x: a + x), F.lit(0).cast("long"))
-        return F.array(*[F.avg(F.get(column, F.lit(i)) / total) for i in range(bins)]).alias(column)
+        total = F.nullif(_total(column), F.lit(0).cast("long"))
+        return F.array(*[F.avg(F.get(column, F.lit(i)) / total) for i in range(bins)])
 
-    means = features.where("lang is not null").groupBy("lang").agg(
-        F.count(F.lit(1)).alias("n"), shares("classes", len(CLASSES) + 1), shares("common", len(COMMON) + 1)
-    )
-    return saved(means, "rule-references").where("classes[0] is not null and common[0] is not null")
+    classes = shares("classes", len(CLASSES) + 1).alias("class_shares")
+    own = features.where("lang is not null").groupBy("lang").agg(classes, shares("common", COMMON_WORDS + 1).alias("word_shares"))
+    everything = features.agg(classes).select(F.lit(None).cast(features.schema["lang"].dataType).alias("lang"), "class_shares", F.lit(None).cast("array<double>").alias("word_shares"))
+    return saved(own.union(everything), "rule-references")
 
 
-def _distance(column: str, reference: Column) -> Column:
-    """Jensen-Shannon distance, 0 to 1, between a row's counts and a reference distribution."""
-    total = F.aggregate(column, F.lit(0).cast("long"), lambda a, x: a + x)
+def _divergence(counts: str, reference: str) -> Column:
+    """Jensen-Shannon divergence, 0 to 1, between a row's counts and its reference; null without either."""
+    total = _total(counts)
     part = lambda p, m: F.when(p > 0, p * F.log2(p / m)).otherwise(F.lit(0.0))
-    pairs = F.arrays_zip(F.col(column).alias("c"), reference.alias("r"))
+    pairs = F.arrays_zip(F.col(counts).alias("c"), F.col(reference).alias("r"))
 
     def term(x: Column) -> Column:
         p, q = x["c"] / total, x["r"]
         return (part(p, (p + q) / 2) + part(q, (p + q) / 2)) / 2
 
-    return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(F.transform(pairs, term), F.lit(0.0), lambda a, x: a + x)))
-
-
-def _divergence(classes: Column, common: Column) -> Column:
-    """The larger of both distances to a language, each as a share of its limit."""
-    return F.greatest(_distance("classes", classes) / MAX_CHARACTER_DISTANCE, _distance("common", common) / MAX_WORD_DISTANCE)
-
-
-def _with_other_references(features: DataFrame, others: DataFrame) -> DataFrame:
-    """Add ``others``: the reference of a document's own language, or all if it names none."""
-    one = F.struct("classes", "common")
-    own = others.select(F.col("lang").alias("of"), F.array(one).alias("others"))
-    unnamed = others.agg(F.collect_list(one).alias("others")).select(F.lit(None).cast(features.schema["lang"].dataType).alias("of"), "others")
-    return features.join(own.union(unnamed), F.col("lang").eqNullSafe(F.col("of")), "left")
+    return F.when(total > 0, F.greatest(F.lit(0.0), F.aggregate(F.transform(pairs, term), F.lit(0.0), lambda a, x: a + x)))
 
 
 def apply_rules(docs: DataFrame) -> DataFrame:
     """Counts, distances and verdict of every document; needs ``doc_id``, ``lang`` and ``text``."""
-    features = saved(_features(docs), "rule-features")
-    references = _references(features)
-    frequent = references.orderBy(F.desc("n"), "lang").limit(SHARED_LANGUAGES + 1).collect()
-    more, frequent = len(frequent) > SHARED_LANGUAGES, frequent[:SHARED_LANGUAGES]
-    literal = lambda shares: F.array(*[F.lit(float(x)) for x in shares])
-    nearest = F.array_min(F.array(*[_divergence(literal(r["classes"]), literal(r["common"])) for r in frequent])) if frequent else F.lit(0.0)
-    if more:
-        features = _with_other_references(features, references.where(~F.col("lang").isin([r["lang"] for r in frequent])))
-        nearest = F.least(nearest, F.array_min(F.transform("others", lambda x: _divergence(x["classes"], x["common"]))))
+    features = saved(_features(_with_common(docs)), "rule-features")
+    references = _references(features).withColumnRenamed("lang", "of")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    judged = F.when(F.col("n_words") >= JUDGED_FROM, nearest).otherwise(F.lit(0.0))
-    return features.withColumn("base_failed", failed).withColumn("divergence", judged).select(
+    limit = lambda distance, room: distance**2 + room / F.greatest("n_words", F.lit(1))
+    by_class = F.sqrt(_divergence("classes", "class_shares") / limit(MAX_CHARACTER_DISTANCE, CHARACTER_ROOM))
+    by_word = F.sqrt(_divergence("common", "word_shares") / limit(MAX_WORD_DISTANCE, WORD_ROOM))
+    judged = features.join(references, F.col("lang").eqNullSafe(F.col("of")), "left").withColumn("base_failed", failed).withColumn(
+        "divergence", F.when(F.col("n_words") >= JUDGED_FROM, F.greatest(F.coalesce(by_class, F.lit(0.0)), F.coalesce(by_word, F.lit(0.0)))).otherwise(0.0)
+    )
+    return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("divergence") <= 1)).alias("kept"), "divergence",
     )
 
 
 def rule_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quality rules over every document; ``divergence`` above 1 is too far from every language."""
+    """The quality rules over every document; ``divergence`` above 1 is too far from its language."""
     return apply_rules(read_table(spark, tables_dir, "documents"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import math
 import random
 import re
 
@@ -46,6 +47,15 @@ def test_sources_meet_their_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_documents_without_an_id_are_taken_as_due(spark):
+    rows = [(None, "a", f"{i} " * 100, 0) for i in range(40)] + [(i, "b", "w " * 9, 0) for i in range(3)] + [(None, "a", "0 " * 100, 0)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, size int")
+    due = sum(r.taken for r in mix_sources(docs).collect())
+    for parts in (3, 7):
+        mixed = mixed_documents(docs.repartition(parts)).collect()
+        assert sum(r.words for r in mixed) == sum(len(r.text.split()) for r in mixed) == due
+
+
 def test_rules_match_a_plain_count(spark):
     pick = random.Random(6)
     vocabulary = ["the", "of", "a", "é#", "$x|", "word"]
@@ -121,12 +131,86 @@ def test_articles_are_judged_by_the_style_tree(spark):
     assert texts_of(spark, [alone]) == ["the whole long story teaser"]
 
 
-def test_rare_languages_have_their_own_reference(spark, monkeypatch):
-    names = [x for x in vars(rules) if x.endswith("_LANGUAGES")]
-    monkeypatch.setattr(rules, names[0], 1)
+def plain_verdicts(rows):
+    """Verdicts by Jensen-Shannon distance in plain Python, for texts that pass the base rules."""
+    classes = [str.isupper, str.isdecimal, str.isspace, lambda c: c in ".,;:!?", lambda c: not (c.isalnum() or c.isspace() or c in ".,;:!?")]
+    tokens = lambda text: re.findall(r"[^\W_]+", text.lower())
+    counts = collections.defaultdict(collections.Counter)
+    for _, text, lang in rows:
+        counts[lang].update(tokens(text))
+    common = {k: [w for w, _ in sorted(c.items(), key=lambda x: (-x[1], x[0]))[:16]] for k, c in counts.items() if k}
+
+    def shares(text, lang):
+        by_class = [sum(map(f, text)) for f in classes]
+        found = collections.Counter(tokens(text))
+        by_word = [found[w] for w in common.get(lang, ())]
+        out = by_class + [len(text) - sum(by_class)], by_word + [sum(found.values()) - sum(by_word)]
+        return [[x / max(1, sum(part)) for x in part] for part in out]
+
+    mean = lambda parts: [sum(x) / len(parts) for x in zip(*parts)]
+    reference = {k: [mean([shares(t, k)[i] for _, t, lang in rows if lang == k]) for i in (0, 1)] for k in common}
+    reference[None] = [mean([shares(t, None)[0] for _, t, _ in rows]), None]
+    out = {}
+    for i, text, lang in rows:
+        n, near = len(text.split()), True
+        for mine, other, limit, room in zip(shares(text, lang), reference[lang], (rules.MAX_CHARACTER_DISTANCE, rules.MAX_WORD_DISTANCE), (rules.CHARACTER_ROOM, rules.WORD_ROOM)):
+            if other:
+                part = lambda p, q: p * math.log2(2 * p / (p + q)) if p else 0
+                near &= sum(part(p, q) + part(q, p) for p, q in zip(mine, other)) / 2 <= limit**2 + room / n
+        out[i] = near
+    return out
+
+
+def test_each_language_is_judged_by_its_own_words(spark):
     pick = random.Random(3)
-    text = lambda letters: " ".join("".join(pick.choices(letters, k=6)) for _ in range(60))
-    rows = [(i, text("abcdefgh"), "aa") for i in range(9)] + [(i, text("ABCDEFGH"), "bb") for i in range(10, 14)] + [(i, text("01234567"), "cc") for i in range(20, 24)]
-    rows += [(30, text("01234567"), None), (31, text("#+=~^"), None)]
-    got = {r.doc_id: r.kept for r in apply_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
-    assert got == {r[0]: r[0] != 31 for r in rows}
+
+    def text(common, letters, n=300, end=" "):
+        return "".join((pick.choice(common) if pick.random() < 0.6 else "".join(pick.choices(letters, k=6))) + pick.choice([" ", ", ", "\n", end]) for _ in range(n))
+
+    rows = []
+    for k in range(40):  # forty invented languages
+        words = [f"{x}{'abcdefghij'[k % 10]}{'klmn'[k // 10]}" for x in "pqrstuvwxyzéö"]
+        rows += [(10 * k + i, text(words, "abcdefgh"), f"l{k}") for i in range(6)]
+        rows += [(10 * k + 6, text(["zzz"], "abcdefgh"), f"l{k}"), (10 * k + 7, text(words, "abcdefgh", 300, " #%&$#### "), f"l{k}")]
+    rows += [(900, text([f"{x}a" for x in "pqrstuvwxyzéö"], "abcdefgh"), None), (901, text(["#", "$"], "#+=~^"), None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.kept for r in apply_rules(table).collect()}
+    assert got == plain_verdicts(rows)
+    assert all(got[i] == (i % 10 < 6) for i in range(400) if i % 10 < 8) and (got[900], got[901]) == (True, False)
+    assert apply_rules(table.limit(0)).count() == 0
+
+
+def test_readers_comments_are_not_the_story(spark):
+    # Made-up blog pages: each comment is an article of its own.
+    page = """<body><article class="post comments-open"><h1>Title {0}</h1><p class="search">Story {0}</p><p>End {0}.</p></article>
+    <div id="comments"><article class="comment-body"><p>Reader {0} says hi</p></article></div>
+    <section class="related-posts"><article><p>Other story {0}</p></article></section></body>"""
+    assert texts_of(spark, [page.format(7)]) == ["Title 7 Story 7 End 7."]
+    assert texts_of(spark, [page.format(i) for i in range(30)]) == [f"Title {i} Story {i} End {i}." for i in range(30)]
+
+
+def test_menus_without_telling_names_are_layout(spark):
+    menu = "<ul class='x'>{}</ul>"
+    links = lambda i: "".join(f"<li><a href='/{i}{k}'>page {i * k}</a></li>" for k in range(1, 6))
+    page = "<body>{}<div class='text'>{}</div></body>"
+    story = lambda i: "".join(f"<p>line {i} {k}</p>" for k in range(i % 4 + 1)) + f"<p><a href='/'>source {i}</a></p>"
+    got = texts_of(spark, [page.format(menu.format(links(i)), story(i)) for i in range(1, 30)])
+    assert got == [" ".join([*(f"line {i} {k}" for k in range(i % 4 + 1)), f"source {i}"]) for i in range(1, 30)]
+
+
+def test_usual_license_texts_have_their_labels(spark):
+    gpl = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    texts = {
+        gpl.format("", 3): "gpl,gpl-3.0", gpl.format("", 2): "gpl,gpl-2.0", gpl.format("Lesser ", "2.1"): "gpl,lgpl-2.1", gpl.format("Affero ", 3): "agpl-3.0,gpl",
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.': "mit",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": "mpl-2.0",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "Licensed under a Creative Commons Attribution 4.0 International License": "cc-by-4.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International": "cc-by-nc-4.0",
+        "licensed under the GNU General Public License, version 3": "gpl,gpl-3.0",
+        "the terms of the software are provided as is, in the license, of the work, with or without the public": "",
+    }
+    rows = [(i, f"{'word ' * i * 5000}{text} and more") for i, text in enumerate(texts)]
+    got = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict(enumerate(texts.values()))
+    assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
