@@ -64,6 +64,7 @@ def run_program_enrollment(
     program_codes: DataFrame,
     out_dir: str,
     as_of: str | None = None,
+    multi_line: bool = True,
 ) -> dict[str, DataFrame]:
     """Stage the raw export, enroll, and write the work list and the letter feed.
 
@@ -72,8 +73,11 @@ def run_program_enrollment(
     and the qualification both read that copy.  The work list is written as
     CSV and the letter feed is taken from the written work list.  Returns each
     output read back.
+
+    ``multi_line=False`` lets many tasks read one large export; its fields must
+    then hold no line breaks.
     """
-    staged = stage_roster_import(spark, raw_roster_csv)
+    staged = stage_roster_import(spark, raw_roster_csv, multi_line=multi_line)
     contacts_path = f"{out_dir}/eligible_contacts"
     eligible = eligible_roster(staged, exclusions, numeric_seq=True)
     prepare_contacts(eligible, providers, as_of=as_of).write.mode("errorifexists").parquet(contacts_path)

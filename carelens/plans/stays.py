@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.operators import intervals, stays as ops
+from carelens.operators import intervals, outcomes, stays as ops
 from carelens.sources import read_table, work_dir
 
 REPORT_YEAR = 2023
+FIRST_DAY, LAST_DAY = datetime.date(2022, 1, 1), datetime.date(2024, 12, 31)
 
 
 def _stays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,3 +164,13 @@ def coverage_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def care_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inpatient and SNF claims chained into care episodes."""
     return intervals.care_episodes(_stays(spark, tables_dir), ops.SNF_LABEL, ops.INPATIENT_LABEL)
+
+
+def time_to_readmission(spark: SparkSession, tables_dir: str, as_of: datetime.date = LAST_DAY) -> DataFrame:
+    """Share of nursing stays back in hospital by the days since they ended."""
+    return outcomes.time_to_readmission(read_table(spark, tables_dir, "facility_history"), as_of)
+
+
+def utilization_per_thousand(spark: SparkSession, tables_dir: str, first: datetime.date = FIRST_DAY, last: datetime.date = LAST_DAY) -> DataFrame:
+    """Monthly hospital and SNF claims per thousand covered members."""
+    return outcomes.utilization_per_thousand(_stays(spark, tables_dir), _eligibility(spark, tables_dir), first, last)

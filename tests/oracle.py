@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 TABLES = [
     "proc_claims", "cpt_codes", "icd_codes", "stay_claims", "eligibility", "patient_roster",
     "exclusions", "patient_diagnoses", "provider_directory", "program_codes", "bi_patients", "bi_claims",
+    "facility_history",
 ]
 
 
