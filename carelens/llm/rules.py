@@ -18,6 +18,7 @@ no words.  Repeated rows get equal results.  An empty table gives an empty resul
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,8 +35,8 @@ COMMON_WORDS = 16  # of each language
 #: What chance adds to the squared distances, times the number of words.
 CHARACTER_ROOM, WORD_ROOM = 2.5, 12
 
-#: Character classes of the histogram, besides all other characters.
-CLASSES = {"upper": r"\p{Lu}", "digit": r"\p{Nd}", "space": r"\s", "stop": r"[.,;:!?]", "symbol": r"[^\p{L}\p{M}\p{Nd}\s.,;:!?]"}
+#: Character classes of the histogram, besides white space and all other characters.
+CLASSES = {"upper": r"\p{Lu}", "digit": r"\p{Nd}", "stop": r"[.,;:!?]", "symbol": r"[^\p{L}\p{M}\p{Nd}\s.,;:!?]"}
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -96,16 +97,18 @@ def _features(docs: DataFrame) -> DataFrame:
     """Counts per document: those of the base rules, and both histograms."""
     text = F.coalesce(F.col("text"), F.lit(""))
     count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("long")
+    # White space is frequent: taking it out is far cheaper than matching each of it.
+    spaces = F.octet_length(text) - F.octet_length(reduce(lambda t, c: F.replace(t, F.lit(c)), " \n\t\r\x0b\x0c", text))
     words = F.filter(F.split(text, "[\t-\r ]+"), lambda w: w != "")
     hashes = F.transform(words, lambda w: F.xxhash64(w))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike("[^\t-\r ]"))
     base = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), "lang",
         _let(hashes, lambda h: F.struct(F.size(h).cast("long").alias("n_words"), _repeated_words(h).cast("long").alias("n_repeat_words"))).alias("w"),
-        (F.length(text) - count("[\t-\r ]")).cast("long").alias("word_chars"),
+        (F.length(text) - spaces).cast("long").alias("word_chars"),
         count("[#*$%&|<>]").alias("n_symbols"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        F.array(*[count(p) for p in CLASSES.values()]).alias("classes"),
+        F.array(*[count(p) for p in CLASSES.values()], spaces.cast("long")).alias("classes"),
         F.length(text).cast("long").alias("chars"), "common",
     )
     return base.select(
@@ -121,7 +124,7 @@ def _references(features: DataFrame) -> DataFrame:
         total = F.nullif(_total(column), F.lit(0).cast("long"))
         return F.array(*[F.avg(F.get(column, F.lit(i)) / total) for i in range(bins)])
 
-    classes = shares("classes", len(CLASSES) + 1).alias("class_shares")
+    classes = shares("classes", len(CLASSES) + 2).alias("class_shares")
     own = features.where("lang is not null").groupBy("lang").agg(classes, shares("common", COMMON_WORDS + 1).alias("word_shares"))
     everything = features.agg(classes).select(F.lit(None).cast(features.schema["lang"].dataType).alias("lang"), "class_shares", F.lit(None).cast("array<double>").alias("word_shares"))
     return saved(own.union(everything), "rule-references")
