@@ -121,7 +121,10 @@ def discharge_features(stays: DataFrame, eligibility: DataFrame) -> DataFrame:
 
 
 def fit_risk_model(features: DataFrame):
-    """Fit scaling and logistic regression on the training members."""
+    """Fit scaling and logistic regression on the training members; None if there are none."""
+    training = features.where(~F.col("holdout") & F.col("label").isNotNull())
+    if training.isEmpty():
+        return None
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
@@ -129,7 +132,7 @@ def fit_risk_model(features: DataFrame):
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
         ]
     )
-    return pipeline.fit(features.where(~F.col("holdout") & F.col("label").isNotNull()))
+    return pipeline.fit(training)
 
 
 def score_members(stays: DataFrame, eligibility: DataFrame) -> DataFrame:
@@ -137,11 +140,15 @@ def score_members(stays: DataFrame, eligibility: DataFrame) -> DataFrame:
 
     Columns: ``mbi``, ``snf_claim_id``, ``discharge_date``, ``risk_score``
     (probability of readmission), ``readmitted`` (what happened) and
-    ``holdout`` (the member was not used for training).
+    ``holdout`` (the member was not used for training).  Without any outcome to
+    learn from, scores are NULL.
     """
     features = discharge_features(stays, eligibility).checkpoint()
     model = fit_risk_model(features)
-    scored = model.transform(features).withColumn("risk_score", vector_to_array("probability")[1])
+    if model is None:
+        scored = features.withColumn("risk_score", F.lit(None).cast("double"))
+    else:
+        scored = model.transform(features).withColumn("risk_score", vector_to_array("probability")[1])
     latest = scored.groupBy("mbi").agg(
         F.max_by(
             F.struct("snf_claim_id", F.col("snf_thru").alias("discharge_date"), "risk_score", "readmitted", "holdout"),

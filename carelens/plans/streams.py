@@ -41,3 +41,9 @@ def discharge_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Discharged members per provider kept by a restartable stream."""
     out = _stream_twice(spark, tables_dir, "stay_claims", "discharge_monitor_stream", jobs.discharge_state)
     return jobs.discharges_result(spark, out)
+
+
+def missed_follow_ups_stream(spark: SparkSession, tables_dir: str, as_of: str = "2024-12-31") -> DataFrame:
+    """Hospital discharges not followed by other care within two weeks, kept current by a restartable stream."""
+    out = _stream_twice(spark, tables_dir, "stay_claims", "missed_follow_ups_stream", jobs.visit_state)
+    return jobs.missed_follow_ups_result(spark, out, as_of)

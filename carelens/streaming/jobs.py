@@ -1,4 +1,4 @@
-"""Streaming versions of the claim counts, the claims-per-date series and discharges."""
+"""Streaming versions of the claim counts, the claims-per-date series, discharges and missed follow-ups."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.joins import left_join_skip_nulls
+from carelens.operators.followups import missed_follow_ups
 from carelens.operators.stays import is_inpatient, is_snf
 from carelens.sources import saved
 from carelens.streaming.running import current_values, run_until_caught_up
@@ -73,3 +74,20 @@ def discharges_result(spark: SparkSession, out_dir: str) -> DataFrame:
     discharged = state.where(F.datediff(F.col("first_snf"), F.col("last_ip")) <= 3)
     counts = discharged.groupBy("pcp_npi").agg(F.count(F.lit(1)).alias("discharged_patients"))
     return saved(counts, "provider-discharges")
+
+
+def visit_state(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Every distinct claim id and period of a member so far, whether it is a hospital stay, and its provider."""
+    run_until_caught_up(
+        stream.where(F.col("mbi").isNotNull()),
+        ["mbi", "claim_id", "clm_from_dt", "clm_thru_dt"],
+        [F.max(is_inpatient()).alias("inpatient"), F.min(F.when(is_inpatient(), F.col("pcp_npi"))).alias("pcp_npi")],
+        out_dir,
+        checkpoint,
+    )
+
+
+def missed_follow_ups_result(spark: SparkSession, out_dir: str, as_of: str, follow_up_days: int = 14) -> DataFrame:
+    """Current discharges without follow-up, written as a table and read back; a late claim takes its discharge off."""
+    visits = current_values(spark, out_dir, ["mbi", "claim_id", "clm_from_dt", "clm_thru_dt"], ["inpatient", "pcp_npi"])
+    return saved(missed_follow_ups(visits, as_of, follow_up_days), "missed-follow-ups")

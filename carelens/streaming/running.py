@@ -8,12 +8,14 @@ batch replayed after a failure carries the same values, so the current value
 of a group - its row from the highest batch id - is the same whichever
 attempts are present, and nothing is lost or counted twice.  Each run ends by
 writing all current values to ``current/upto=<id>``, so a reader needs only the
-latest of those and the batches after it, however long the stream has run.  No watermark is
+latest of those and the batches after it, however long the stream has run; which they are
+is told by the folders' names, without opening older files.  No watermark is
 used: late rows are always counted.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,21 +65,22 @@ def run_until_caught_up(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    newest = spark.read.parquet(f"{out_dir}/changes").agg(F.max("batch")).first()[0]
-    if newest is not None and newest > _newest_snapshot(spark, out_dir):
+    newest = _newest(spark.read.schema(empty.schema).parquet(f"{out_dir}/changes"), "batch")
+    if newest > _newest(spark.read.schema(empty.schema).parquet(f"{out_dir}/current"), "upto"):
         values = [c for c in empty.columns if c not in keys]
         current_values(spark, out_dir, keys, values).write.parquet(f"{out_dir}/current/upto={newest}/attempt=a{uuid.uuid4().hex}")
 
 
-def _newest_snapshot(spark: SparkSession, out_dir: str) -> int:
-    newest = spark.read.parquet(f"{out_dir}/current").agg(F.max("upto")).first()[0]
-    return -1 if newest is None else newest
+def _newest(written: DataFrame, number: str) -> int:
+    """The highest ``number`` among the folders of a table partitioned by it, read from the names of its files."""
+    return max(int(found[1]) for name in written.inputFiles() if (found := re.search(rf"/{number}=(-?\d+)/", name)))
 
 
 def current_values(spark: SparkSession, out_dir: str, keys: list[str], values: list[str]) -> DataFrame:
     """The latest written value of each group."""
-    upto = _newest_snapshot(spark, out_dir)
-    snapshot = spark.read.parquet(f"{out_dir}/current").where(F.col("upto") == upto).withColumnRenamed("upto", "batch")
+    snapshots = spark.read.parquet(f"{out_dir}/current")
+    upto = _newest(snapshots, "upto")
+    snapshot = snapshots.where(F.col("upto") == upto).withColumnRenamed("upto", "batch")
     written = snapshot.unionByName(spark.read.parquet(f"{out_dir}/changes").where(F.col("batch") > upto))
     latest = written.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.struct(F.col("batch"), F.col("attempt"))).alias("_v")
