@@ -10,26 +10,30 @@ The trees are learned from a bounded sample of whole labelled texts.  The costs
 the commonest byte sequences under every language are laid out in one table, so most
 bytes of a text take a single lookup; the rest walk the trees.
 
-Null texts and texts without a letter get ``und`` and score 0.  Repeated rows get
-equal results.  Without labelled rows every text is ``und``.
+Null texts and texts without a letter get ``und`` and score 0.  Of languages with equally
+short codes the first by name wins.  Repeated rows get equal results.  Without labelled rows every text is ``und``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.llm.columns import held_out
 from carelens.llm.words import LOWER, find_words, text_slices
 from carelens.sources import read_table
 
 ROWS_PER_LANGUAGE = 600
 DEPTH = 3
 _TABLE_BITS = 20
+_TABLE_CELLS = 1 << 24  # of all languages together
+_STEP_CELLS = 1 << 23  # byte costs that a task holds at once
 _FACTOR = np.uint32(0x9E3779B1)
 
 
@@ -68,6 +72,11 @@ class LanguageModel:
     costs: np.ndarray
 
 
+def _slots(sequences: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """Where the table of common sequences, with a power of two of ``tags``, may hold these."""
+    return (sequences * _FACTOR) >> np.uint32(33 - len(tags).bit_length())
+
+
 def _sequences(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each byte with the three before it in its text, oldest in the high bits; and the row offsets."""
     found = find_words(text)
@@ -117,41 +126,42 @@ def train_languages(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGU
                     [pa.array([lang] * len(found), pa.string()), pa.array(found.astype(np.int64)), pa.array(n)], ["lang", "sequence", "n"]
                 )
 
-    counts: dict[str, dict[int, int]] = {lang: {0x20202020: 1} for lang in sorted(sizes)}
     summed = picked.mapInArrow(run, "lang string, sequence long, n long").groupBy("lang", "sequence").agg(F.sum("n"))
-    for lang, sequence, n in summed.toLocalIterator():
-        counts[lang][sequence] = n
-    trees = [_tree(c) for c in counts.values()]
-    total: dict[int, int] = {}
-    for c in counts.values():
-        for sequence, n in c.items():
-            total[sequence] = total.get(sequence, 0) + n
-    common = np.array(sorted(total, key=total.get), dtype=np.uint32)  # the commonest is written last and stays
-    slot = (common * _FACTOR) >> np.uint32(32 - _TABLE_BITS)
-    tags = np.full(1 << _TABLE_BITS, 0, dtype=np.uint32)
-    tags[slot] = common
+    unseen = {0x20202020: 1}
+    trees = dict.fromkeys(sorted(sizes), _tree(unseen))
+    seen = [(np.array([0x20202020], dtype=np.uint32), np.ones(1))]
+    for lang, rows in groupby(summed.orderBy("lang").toLocalIterator(), key=lambda r: r[0]):
+        counts = unseen | {r[1]: r[2] for r in rows}
+        trees[lang] = _tree(counts)
+        seen.append((np.fromiter(counts, np.uint32, len(counts)), np.fromiter(counts.values(), np.float64, len(counts))))
+    sequences, of = np.unique(np.concatenate([s for s, _ in seen]), return_inverse=True)
+    common = sequences[np.argsort(np.bincount(of, np.concatenate([n for _, n in seen])), kind="stable")]
+    tags = np.zeros(1 << min(_TABLE_BITS, (_TABLE_CELLS // len(trees)).bit_length() - 1), dtype=np.uint32)
+    tags[_slots(common, tags)] = common  # the commonest is written last and stays
     costs = np.zeros((len(tags), len(trees)), dtype=np.float32)
-    for i, tree in enumerate(trees):
+    for i, tree in enumerate(trees.values()):
         costs[:, i] = tree.bits(tags)
-    return LanguageModel(list(counts), trees, tags, costs)
+    return LanguageModel(list(trees), list(trees.values()), tags, costs)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score``, the winner's share of probability per byte."""
+    """``doc_id``, ``lang_pred`` and ``score``, the winner's share of the probability of the text under all languages."""
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = held.value
         for batch in text_slices(batches):
             sequences, offsets = _sequences(batch["text"])
-            slot = (sequences * _FACTOR) >> np.uint32(32 - _TABLE_BITS)
-            costs = model.costs[slot]
+            slot = _slots(sequences, model.tags)
             rare = np.flatnonzero(model.tags[slot] != sequences)
-            if len(rare):
-                for i, tree in enumerate(model.trees):
+            length = np.zeros((batch.num_rows, len(model.trees)))
+            step = max(1, _STEP_CELLS // max(1, len(sequences)))
+            for first in range(0, len(model.trees), step):
+                costs = model.costs[slot, first : first + step]
+                for i, tree in enumerate(model.trees[first : first + step]):
                     costs[rare, i] = tree.bits(sequences[rare])
-            total = np.concatenate((np.zeros((1, costs.shape[1])), np.cumsum(costs, axis=0, dtype=np.float64)))
-            length = total[offsets[1:]] - total[offsets[:-1]]
+                total = np.concatenate((np.zeros((1, costs.shape[1])), np.cumsum(costs, axis=0, dtype=np.float64)))
+                length[:, first : first + step] = total[offsets[1:]] - total[offsets[:-1]]
             best = length.argmin(axis=1)
             ahead = length - length.min(axis=1, keepdims=True)
             score = 1 / np.exp2(-np.minimum(ahead, 1000)).sum(axis=1)
@@ -171,6 +181,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of every document, learned from two thirds of the labelled ones."""
     docs = read_table(spark, tables_dir, "documents")
-    held_out: Column = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = train_languages(docs.where(~held_out))
-    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    model = train_languages(docs.where(~held_out(3, 1)))
+    return identify_languages(docs, model).select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score")

@@ -16,12 +16,13 @@ A word costs the same wherever it stands, so lattices are computed once per dist
 word.  The most frequent words, at most ``HEAD_WORDS``, are broadcast with their
 scores; only the rest of each text is joined to the word table.
 
-Null texts are empty and consist of the end mark.  Repeated rows are scored each on
+Null texts are empty and consist of the end mark.  Documents without an id are held out.  Repeated rows are scored each on
 its own.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,12 +34,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.llm.columns import held_out
 from carelens.llm.words import Words, find_words, odd_factors, text_slices
 from carelens.sources import read_table, saved
 
 VOCABULARY = "piece_bpe_32k.model"
 HEAD_WORDS = 1 << 18
 ROUNDS = 3
+LONG_WORD = 64  # bytes; longer words are taken one by one
 _MARK = b"\x00"  # begins a word, as the vocabulary's own space mark does
 _POWERS = odd_factors(64, 99)
 
@@ -87,6 +90,9 @@ def load_pieces(path: str) -> Pieces:
 def _lattices(raw: np.ndarray, pieces: Pieces, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log probability of equally long words (rows of bytes), and expected piece counts if weighted."""
     n, length = raw.shape
+    if length > LONG_WORD:
+        found = [_long_lattice(word, pieces, None if weights is None else weights[i]) for i, word in enumerate(raw)]
+        return np.array([log for log, _ in found]), None if weights is None else sum(counts for _, counts in found)
     alpha = np.full((length + 1, n), -np.inf)
     alpha[0] = 0
     arcs = []
@@ -115,6 +121,39 @@ def _lattices(raw: np.ndarray, pieces: Pieces, weights: np.ndarray | None = None
     return alpha[length], counts
 
 
+def _path_sums(length: int, begin: np.ndarray, end: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """For each place up to ``length``, the log weight of all paths to it over some arcs."""
+    order = np.argsort(end, kind="stable")
+    first = np.searchsorted(end[order], np.arange(length + 2)).tolist()
+    begin, logs = memoryview(begin[order]), memoryview(logs[order])
+    total = [0.0] * (length + 1)
+    for place in range(1, length + 1):
+        arcs = [total[begin[a]] + logs[a] for a in range(first[place], first[place + 1])]
+        most = max(arcs)
+        total[place] = most + math.log(sum([math.exp(x - most) for x in arcs]))
+    return np.array(total)
+
+
+def _long_lattice(word: np.ndarray, pieces: Pieces, weight: float | None = None) -> tuple[float, np.ndarray | None]:
+    """The same for one long word: all its arcs are looked up at once, by piece length."""
+    length, value = len(word), word.astype(np.uint64) + np.uint64(1)
+    running, arcs = np.zeros(length, dtype=np.uint64), []
+    for size in range(1, pieces.longest + 1):
+        running = running[: length - size + 1] + value[size - 1 :] * _POWERS[size - 1]
+        key = running ^ np.uint64(size)
+        at = np.minimum(np.searchsorted(pieces.keys, key), len(pieces.keys) - 1)
+        begin = np.flatnonzero(pieces.keys[at] == key)
+        arcs.append((begin, begin + size, pieces.ids[at[begin]]))
+    begin, end, ids = (np.concatenate(part) for part in zip(*arcs))
+    logs = pieces.logs[ids]
+    before = _path_sums(length, begin, end, logs)
+    if weight is None:
+        return before[length], None
+    after = _path_sums(length, length - end, length - begin, logs)
+    shares = np.exp(before[begin] + logs + after[length - end] - before[length])
+    return before[length], np.bincount(ids, weight * shares, len(pieces.logs))
+
+
 def _by_length(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers and byte rows of words of equal length, each with the mark of a word's beginning."""
     text = pc.binary_join_element_wise(pa.scalar(_MARK, pa.binary()), words, pa.scalar(b"", pa.binary()))
@@ -183,7 +222,7 @@ def text_likelihoods(docs: DataFrame, trained: Column, vocabulary: str) -> DataF
     sentencepiece model.  Scores are log10 probabilities; ``base_score`` is that of
     smoothed word frequencies.
     """
-    context = docs.sparkSession.sparkContext
+    context, trained = docs.sparkSession.sparkContext, F.coalesce(trained, F.lit(False))
     counts = saved(word_counts(docs, trained), "word-counts")
     texts = docs.where(trained).count()
     total, distinct, once = counts.agg(
@@ -255,7 +294,6 @@ def likelihood_scores(spark: SparkSession, tables_dir: str, vocabulary: str | No
     """Every document's log10 probability, learned from nine tenths of the documents."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
-    return text_likelihoods(docs, ~held_out, path).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    return text_likelihoods(docs, ~held_out(10, 0), path).select(
+        "doc_id", held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm.words import find_words, mix, text_slices
+from carelens.llm.columns import held_out
+from carelens.llm.words import find_words, text_slices
 from carelens.sources import read_table
 
 TRAINING_ROWS = 4000
@@ -49,6 +50,9 @@ def _buckets(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     grams = np.zeros(len(data), dtype=np.uint32)
     if len(data) > 2:
         grams[:-2] = data[:-2] | data[1:-1] << 8 | data[2:] << 16
+    for back in (1, 2):  # no trigram runs on into the next text
+        last = words.offsets[1:] - back
+        grams[last[last >= words.offsets[:-1]]] = 0
     grams = (grams * np.uint32(0x9E3779B1)) >> np.uint32(32 - _BITS)
     h = words.hashes()
     tokens = (h >> np.uint64(64 - _BITS)).astype(np.int64) + (1 << _BITS)
@@ -74,7 +78,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids.append(bucket.astype(np.uint32).tobytes())
             counts.append((n / (len(found) + _PRIOR)).astype(np.float32).tobytes())
         yield pa.RecordBatch.from_arrays(
-            [batch["label"], pa.array(ids, pa.binary()), pa.array(counts, pa.binary())], ["label", "ids", "shares"]
+            [batch["key"], batch["label"], pa.array(ids, pa.binary()), pa.array(counts, pa.binary())], ["key", "label", "ids", "shares"]
         )
 
 
@@ -108,14 +112,18 @@ def descend(examples: list, dims: int = 16, epochs: int = 6, rate: float = 1.0,
 def train_quality(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> QualityModel:
     """Fit on ``text`` and ``label`` (0 or 1), at most ``max_rows`` rows picked by a hash of the text.
 
-    Only bucket numbers and shares of the picked rows reach the driver.
+    Only bucket numbers and shares of the picked rows reach the driver, in the order of that
+    hash, so the model does not depend on how the rows are partitioned.
     """
-    rows = labelled.where(F.col("text").isNotNull() & F.col("label").isin(0, 1)).select("text", F.col("label").cast("int").alias("label"))
+    rows = labelled.where(F.col("text").isNotNull() & F.col("label").isin(0, 1)).select(
+        F.xxhash64("text").alias("key"), "text", F.col("label").cast("int").alias("label")
+    )
     total = rows.count()
     part = min(1.0, max_rows / max(1, total))
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit(int(part * (1 << 20)) + 1)).limit(max_rows)
-    found = picked.mapInArrow(_examples, "label int, ids binary, shares binary").toLocalIterator()
-    return descend([(r[0], np.frombuffer(r[1], dtype=np.uint32), np.frombuffer(r[2], dtype=np.float32)) for r in found])
+    near = rows.where(F.pmod("key", F.lit(1 << 20)) < F.lit(int(part * (1 << 20)) + 1))
+    examples = near.mapInArrow(_examples, "key long, label int, ids binary, shares binary")
+    found = examples.orderBy("key", "label").limit(max_rows).toLocalIterator()
+    return descend([(r[1], np.frombuffer(r[2], dtype=np.uint32), np.frombuffer(r[3], dtype=np.float32)) for r in found])
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -134,11 +142,6 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
 
 
-def held_out(share: int, remainder: int):
-    """Documents kept out of training: those whose id, as text, has this CRC-32 remainder."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % share == remainder, F.lit(True))
-
-
 def quality_model(spark: SparkSession, tables_dir: str, docs: DataFrame | None = None) -> QualityModel:
     """The model learned from ``labels.quality`` of the documents that are not held out."""
     docs = read_table(spark, tables_dir, "documents") if docs is None else docs

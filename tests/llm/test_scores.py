@@ -64,6 +64,31 @@ def test_lattice_sums_over_all_segmentations():
     assert likelihood._lattices(raw, pieces)[0][0] == pytest.approx(math.log(total(word)))
 
 
+def test_long_words_have_the_same_lattice(monkeypatch):
+    pieces = likelihood.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], likelihood.VOCABULARY))
+    word = b"\x00" + " ".join(t for _, t, _, _ in corpus(5, 12)).replace(" ", "").encode()[:700]
+    raw = np.frombuffer(word, dtype=np.uint8)[None].repeat(2, axis=0)
+    logs, counts = likelihood._lattices(raw, pieces, np.array([1.0, 2.0]))
+    monkeypatch.setattr(likelihood, "LONG_WORD", len(word))
+    stepwise = likelihood._lattices(raw, pieces, np.array([1.0, 2.0]))
+    assert logs == pytest.approx(stepwise[0]) and counts == pytest.approx(stepwise[1])
+
+
+def test_a_document_without_an_id_teaches_nothing(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], likelihood.VOCABULARY)
+    docs = spark.createDataFrame([(1, "one two"), (2, "two"), (None, "two three three")], "doc_id long, text string")
+    got = {r.doc_id: r for r in likelihood.text_likelihoods(docs, F.col("doc_id") > 0, path).collect()}
+    assert (got[None].n_tokens, got[None].n_known, got[None].train_tokens) == (4, 2, 5)
+    words = {bytes(r.word): r.n for r in likelihood.word_counts(docs, F.coalesce(F.col("doc_id") > 0, F.lit(False))).collect()}
+    assert words == {b"one": 1, b"two": 2, b"three": 0}
+
+
+def test_quality_does_not_depend_on_partitions(spark):
+    docs = spark.createDataFrame([(i, t, q) for i, t, _, q in corpus(6, 150)], "doc_id long, text string, label int")
+    one, many = (quality.train_quality(docs.repartition(n), 60) for n in (1, 7))
+    assert one.bias == many.bias and (one.weights == many.weights).all()
+
+
 def test_quality_on_held_out_texts(spark):
     rows = corpus(2, 400)
     docs = spark.createDataFrame([(i, t, q, 0.5) for i, t, _, q in rows], "doc_id long, text string, label int, score double").repartition(3)
@@ -93,3 +118,16 @@ def test_code_lengths_follow_the_escape_rule():
     assert tree.bits(np.array([sequence(b"abca")], dtype=np.uint32))[0] == pytest.approx(-math.log2(3 / 6))
     # An unknown byte escapes from all four contexts and costs 8 bits.
     assert tree.bits(np.array([sequence(b"abcz")], dtype=np.uint32))[0] == pytest.approx(4 * -math.log2(2 / 6) + 8)
+
+
+def test_many_languages_are_scored_in_steps(spark, monkeypatch):
+    rows = corpus(7, 80)
+    docs = spark.createDataFrame([(i, t, f"{k}{i % 6}") for i, t, k, _ in rows], "doc_id long, text string, lang string")
+    whole = language.identify_languages(docs, language.train_languages(docs)).collect()
+    monkeypatch.setattr(language, "_TABLE_CELLS", 1 << 10)
+    monkeypatch.setattr(language, "_STEP_CELLS", 1)
+    model = language.train_languages(docs)
+    assert model.costs.size <= 1 << 10 and len(model.languages) == 12
+    small = language.identify_languages(docs, model).collect()
+    assert [(r.doc_id, r.lang_pred) for r in small] == [(r.doc_id, r.lang_pred) for r in whole]
+    assert [r.score for r in small] == pytest.approx([r.score for r in whole], abs=1e-3)
