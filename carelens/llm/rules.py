@@ -65,14 +65,17 @@ def _total(counts: str) -> Column:
     return F.aggregate(counts, F.lit(0).cast("long"), lambda a, x: a + x)
 
 
+_BETWEEN = r"[^\p{L}\p{M}\p{Nd}]+"
+
+
 def _plain() -> Column:
     """The text in lower case, its words apart by two spaces and nothing else."""
-    return F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{Nd}]+", "  "))
+    return F.trim(F.regexp_replace(F.lower("text"), _BETWEEN, "  "))
 
 
 def common_words(docs: DataFrame, count: int = COMMON_WORDS) -> DataFrame:
     """``lang`` and its most frequent ``words``, counted over all documents; ties by the word itself."""
-    counts = docs.where("lang is not null").select("lang", F.explode(F.split(_plain(), "  ")).alias("word")).where("word != ''").groupBy("lang", "word").count()
+    counts = docs.where("lang is not null").select("lang", F.explode(F.split(F.lower("text"), _BETWEEN)).alias("word")).where("word != ''").groupBy("lang", "word").count()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     best = counts.withColumn("rank", rank).where(F.col("rank") <= count)
     return best.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word"))).alias("ranked")).select("lang", F.col("ranked.word").alias("words"))
