@@ -7,13 +7,16 @@ whole band share a bucket: two sets with four fifths in common do so in one of t
 bands but for one chance in ten million.
 
 Equal sets are merged first.  In each bucket every other set is then compared with one
-centre only, so a bucket gives a star and not all its pairs.  Full sets confirm each link.
+centre, so that a star joins most of a bucket.  Full sets confirm each link.
 
 The centre is the set that meets most others in its buckets: among altered copies of
 a text that is the text, or the copy nearest to it, to which the others are closest.
-Two sets that are closer to each other than to any centre share changes, and with them
-buckets that few others have.  So in buckets of at most ``FEW`` sets, those
-still in different groups are compared with each other too.
+Two sets can still be closer to each other than to any centre.  So all sets that share a
+bucket and are in different groups after that are compared with each other too: as
+pairs in buckets of at most ``FEW`` sets, and in larger ones block by block, where a task
+holds two blocks of bounded size and returns only links.  Sets of one large group are
+not compared again, so this work grows with the sets that the stars left apart, times
+the sets they share buckets with.
 
 Documents without a word have no shingles and are linked with nothing, and so are
 documents without a ``doc_id``, whose group is null.  Repeated rows get equal results.
@@ -26,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm.bitfilter import bit_filter, passes
@@ -39,6 +42,8 @@ MIN_PERCENT = 80
 BANDS, BAND_BINS = 32, 4
 BINS = BANDS * BAND_BINS
 FEW = 32
+BLOCK_SETS, BLOCK_SHINGLES = 256, 1 << 18  # about as much as a block holds
+_COLUMNS = 4096  # shingles compared at a time
 _BIN_BITS = BINS.bit_length() - 1
 _ORDER = np.argsort(mix(np.arange(BINS * BINS, dtype=np.uint64)).reshape(BINS, BINS), axis=1)
 
@@ -108,10 +113,9 @@ def marked_sets(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, n_shingles long, a long, b long, buckets array<long>")
 
 
-def confirmed(docs: DataFrame, pairs: DataFrame, size: int = SHINGLE, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """Those ``pairs`` (``a``, ``b``) of documents whose full shingle sets have ``min_percent`` of their union in common."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    wanted = bit_filter(saved(ends.select(F.xxhash64("doc_id").alias("key")), "pair-ends"), "key")
+def full_sets(docs: DataFrame, ids: DataFrame, size: int = SHINGLE) -> DataFrame:
+    """``doc_id`` and ``shingles`` of at least the documents in ``ids``."""
+    wanted = bit_filter(saved(ids.distinct().select(F.xxhash64("doc_id").alias("key")), "set-ids"), "key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -121,7 +125,15 @@ def confirmed(docs: DataFrame, pairs: DataFrame, size: int = SHINGLE, min_percen
             yield pa.RecordBatch.from_arrays([found["doc_id"], sets], ["doc_id", "shingles"])
 
     known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = saved(known.withColumn("key", F.xxhash64("doc_id")).mapInArrow(run, "doc_id long, shingles array<long>"), "full-sets")
+    return saved(known.withColumn("key", F.xxhash64("doc_id")).mapInArrow(run, "doc_id long, shingles array<long>"), "full-sets")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """Those ``pairs`` (``a``, ``b``) of documents whose full shingle sets have ``min_percent`` of their union in common."""
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     common = F.size(F.array_intersect("left", "right"))
     union = F.size("left") + F.size("right") - common
@@ -150,6 +162,53 @@ def _pairs_of_few(members: DataFrame, groups: DataFrame) -> DataFrame:
     ).select("a", F.col("y.doc_id").alias("b")).distinct()
 
 
+def _blocks_of_many(members: DataFrame, centres: DataFrame, groups: DataFrame) -> DataFrame:
+    """``doc_id``, its ``group`` and ``block``, and each pair of blocks (``centre``, ``low``, ``high``) it is compared in.
+
+    Buckets of more than ``FEW`` sets that have one centre are taken together.  Sets in the
+    centre's group fill blocks of their own, which only meet the blocks of all other sets.
+    """
+    met = members.where(F.col("count") > FEW).join(centres, "bucket").select("centre", "doc_id", "n_shingles").distinct()
+    named = met.join(groups.toDF("doc_id", "component"), "doc_id", "left").join(groups.toDF("centre", "main"), "centre", "left")
+    group, main = F.coalesce("component", "doc_id"), F.coalesce("main", "centre")
+    sets = saved(named.select("centre", "doc_id", "n_shingles", group.alias("group"), (group != main).alias("apart")), "sets-of-many")
+
+    def blocks(side: Column) -> Column:
+        return F.ceil(F.greatest(F.count_if(side) / BLOCK_SETS, F.sum(F.when(side, F.col("n_shingles")).otherwise(0)) / BLOCK_SHINGLES))
+
+    counts = sets.groupBy("centre").agg(blocks(~F.col("apart")).alias("near"), blocks(F.col("apart")).alias("far")).where("far > 0")
+    block = F.when(F.col("apart"), F.expr("near + pmod(xxhash64(doc_id), far)")).otherwise(F.expr("pmod(xxhash64(doc_id), near)"))
+    others = F.explode(F.sequence(F.when(F.col("apart"), F.lit(0).cast("long")).otherwise(F.col("near")), F.expr("near + far - 1")))
+    dealt = sets.join(counts, "centre").select("centre", "doc_id", "group", block.alias("block"), others.alias("other"))
+    return dealt.select("centre", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", "group", "block")
+
+
+def _links_of_blocks(blocks: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Links between full sets of different groups within each pair of blocks."""
+
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        doc, group, block = (rows[name].to_numpy() for name in ("doc_id", "group", "block"))
+        shingles = rows["shingles"].combine_chunks()
+        size = shingles.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        _, code, times = np.unique(shingles.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        several = np.flatnonzero(times[code] > 1)  # what one set alone has is in no intersection
+        code = (np.cumsum(times > 1) - 1)[code[several]]
+        order = np.argsort(code, kind="stable")
+        code, row = code[order], np.repeat(np.arange(len(doc)), size)[several[order]]
+        low, high = (np.flatnonzero(block == k.as_py()) for k in key[1:])
+        common = np.zeros((len(low), len(high)))
+        for start in range(0, int(code[-1]) + 1 if len(code) else 0, _COLUMNS):
+            a, b = np.searchsorted(code, (start, start + _COLUMNS))
+            has = np.zeros((len(doc), _COLUMNS), dtype=np.float32)
+            has[row[a:b], code[a:b] - start] = 1
+            common += has[low] @ has[high].T
+        union = size[low][:, None] + size[high] - common
+        x, y = np.nonzero((100 * common >= min_percent * union) & (group[low][:, None] != group[high]))
+        return pa.table({"a": doc[low[x]], "b": doc[high[y]]})
+
+    return blocks.join(sets, "doc_id").groupBy("centre", "low", "high").applyInArrow(run, "a long, b long").distinct()
+
+
 def minhash_groups(docs: DataFrame, size: int = SHINGLE, min_percent: int = MIN_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest document reachable over links, for every document."""
     marked = saved(marked_sets(docs, size), "shingle-sets")
@@ -157,11 +216,15 @@ def minhash_groups(docs: DataFrame, size: int = SHINGLE, min_percent: int = MIN_
     sets = saved(linked.groupBy("a", "b", "n_shingles").agg(F.min(F.struct("doc_id", "buckets")).alias("first")), "distinct-sets")
     rows = sets.select("first.doc_id", "n_shingles", F.explode("first.buckets").alias("bucket"))
     members = saved(rows.join(rows.groupBy("bucket").count().where("count > 1"), "bucket"), "shared-buckets")
+    centres = saved(_centres(members), "centres")
     low, high = F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b")
-    stars = saved(members.join(_centres(members), "bucket").where("doc_id != centre").select(low, high).distinct(), "stars")
-    links = saved(confirmed(docs, stars, size, min_percent), "links")
-    rest = _pairs_of_few(members, connected_components(links, "a", "b")).join(stars, ["a", "b"], "left_anti")
-    links = links.union(confirmed(docs, saved(rest, "pairs-of-few"), size, min_percent))
+    stars = saved(members.join(centres, "bucket").where("doc_id != centre").select(low, high).distinct(), "stars")
+    links = saved(confirmed(stars, full_sets(docs, _ends(stars), size), min_percent), "links")
+    groups = connected_components(links, "a", "b")
+    few = saved(_pairs_of_few(members, groups).join(stars, ["a", "b"], "left_anti"), "pairs-of-few")
+    many = saved(_blocks_of_many(members, centres, groups), "blocks-of-many")
+    full = full_sets(docs, _ends(few).union(many.select("doc_id")), size)
+    links = links.union(confirmed(few, full, min_percent)).union(_links_of_blocks(many, full, min_percent))
     groups = connected_components(links, "a", "b")
 
     named = sets.select("a", "b", "n_shingles", F.col("first.doc_id").alias("node")).join(groups, "node", "left").select(

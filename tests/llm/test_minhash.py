@@ -48,6 +48,18 @@ def test_groups_match_all_pairs(spark):
     assert minhash_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_altered_copies_link_in_large_buckets(spark):
+    """Copies that are close to each other but not to the copy most others meet."""
+    rows, wanted = [], set()
+    for seed, edits in ((7, 7), (23, 8)):
+        pick, copies = random.Random(seed), []
+        for k in range(200):
+            changed = {5 * place for place in pick.sample(range(60), edits)}
+            copies.append((1000 * seed + k, " ".join(f"{'new' if n in changed else 'w'}{seed}x{n}" for n in range(300)), "x"))
+        rows, wanted = rows + copies, wanted | plain_groups(copies)
+    assert {tuple(r) for r in minhash_groups(spark.createDataFrame(rows, SCHEMA)).collect()} == wanted
+
+
 def test_share_of_equal_bins_estimates_similarity():
     values = np.random.default_rng(2).integers(0, 2**64, 12000, dtype=np.uint64)
     for size in (1, 3, 40, 3000):
