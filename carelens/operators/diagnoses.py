@@ -6,7 +6,7 @@ row per distinct code before any code is compared with the list.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.joins import left_join_skip_nulls
@@ -101,7 +101,26 @@ def diagnosis_families(icd: DataFrame) -> DataFrame:
     """``code`` and every valid ``member`` that begins with it, itself included."""
     codes = icd.where("code is not null").select("code").distinct()
     starts = codes.select(F.col("code").alias("member"), F.explode(F.transform(F.sequence(F.lit(1), F.length("code")), lambda i: F.substring("code", 1, i))).alias("code"))
-    return starts.join(codes, "code").select("code", "member")
+    return starts.join(codes, "code").select("code", "member").distinct()
+
+
+def _family_counts(claims: DataFrame, families: DataFrame, key: str) -> DataFrame:
+    """For each valid ``code`` the distinct values of ``key`` that have it (``own``) or any code of its family (``family``).
+
+    The codes that begin with the same text are neighbours in sorted order.  So each value
+    of ``key`` walks through its sorted codes, and a code counts for those families that
+    the code before it is not in.  Claim rows meet by ``key`` before their lists are taken
+    apart, so a row is shuffled once and not once per code.
+    """
+    shortest = families.agg(F.min(F.length("code"))).first()[0] or 0
+    met = claims.select(key, CODES).where(F.col(key).isNotNull() & F.col(CODES).isNotNull()).repartition(key)
+    listed = met.select(key, F.explode(_pieces()).alias("member"))
+    valid = listed.join(families.select("member").distinct(), "member", "left_semi")
+    walked = valid.withColumn("before", F.lag("member").over(Window.partitionBy(key).orderBy("member")))
+    near = F.when(F.substring("before", 1, shortest) == F.substring("member", 1, shortest), F.col("before"))  # others share no family
+    steps = walked.where("before is null or before != member").groupBy("member", near.alias("before")).agg(F.count(F.lit(1)).alias("n"))
+    new = steps.join(families, "member").where("before is null or not startswith(before, code)")
+    return new.groupBy("code").agg(F.sum(F.when(F.col("member") == F.col("code"), F.col("n"))).alias("own"), F.sum("n").alias("family"))
 
 
 def diagnosis_rollup(claims: DataFrame, icd: DataFrame) -> DataFrame:
@@ -111,14 +130,10 @@ def diagnosis_rollup(claims: DataFrame, icd: DataFrame) -> DataFrame:
     valid code that a code begins with.
     """
     families = saved(diagnosis_families(icd), "diagnosis-families")
-    listed = claims.select("patient_id", "claim_id", F.explode(F.array_distinct(_pieces())).alias("member"))
-    counts = listed.join(families, "member").groupBy("code").agg(
-        F.count_distinct(F.when(F.col("member") == F.col("code"), F.col("patient_id"))).alias("own_patients"),
-        F.count_distinct("patient_id").alias("family_patients"),
-        F.count_distinct("claim_id").alias("family_claims"),
-    )
+    patients = _family_counts(claims, families, "patient_id").toDF("code", "own_patients", "family_patients")
+    numbered = _family_counts(claims, families, "claim_id").select("code", F.col("family").alias("family_claims"))
     parents = families.groupBy(F.col("member").alias("code")).agg(
         F.max_by(F.when(F.col("code") != F.col("member"), F.col("code")), F.when(F.col("code") != F.col("member"), F.length("code"))).alias("parent_code")
     )
     numbers = [F.coalesce(c, F.lit(0)).alias(c) for c in ("own_patients", "family_patients", "family_claims")]
-    return parents.join(counts, "code", "left").select("code", "parent_code", *numbers)
+    return parents.join(patients, "code", "left").join(numbered, "code", "left").select("code", "parent_code", *numbers)

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from carelens.operators.diagnoses import repaired_claims, suggest_codes
+from carelens.operators.diagnoses import diagnosis_rollup, repaired_claims, suggest_codes
 from carelens.operators.linkage import match_probabilities, same_persons
 from carelens.plans.clusters import roster_same_person
 
@@ -66,3 +66,20 @@ def test_repaired_claims_keep_everything_else(spark):
     )
     assert sorted(repaired_claims(repaired, suggest_codes(repaired, icd)).collect(), key=str) == sorted(repaired.collect(), key=str)
     assert {(r.suggested_code, r.edits) for r in suggest_codes(claims, icd.limit(0)).collect()} == {(None, None)}
+
+
+def test_rollup_counts_each_patient_and_claim_once(spark):
+    codes = ["A1", "A10", "A101", "A11", "A1", "B", "B2", "C3", "", None]
+    lists = ["A10^A101^A11", "A101^A101", "B2^A1^x", "A11^B", "b2^", None, "A1010^ B", "C3^A10", "B^B2"]
+    rows = [(None if n % 11 == 5 else f"p{n % 7}", None if n % 13 == 4 else n % 17, lists[n * n % 9]) for n in range(60)]
+    out = diagnosis_rollup(
+        spark.createDataFrame(rows, "patient_id string, claim_id long, diagnosis_codes string"), spark.createDataFrame([(c,) for c in codes], "code string")
+    )
+    valid, wanted = {c for c in codes if c is not None}, set()
+    for code in valid:
+        family = {c for c in valid if c == code or code and c.startswith(code)}
+        having = lambda some, at: len({r[at] for r in rows if r[at] is not None and r[2] is not None and some & set(r[2].split("^"))})
+        parent = max((c for c in valid if c and c != code and code.startswith(c)), key=len, default=None)
+        wanted.add((code, parent, having({code}, 0), having(family, 0), having(family, 1)))
+    assert {tuple(r) for r in out.collect()} == wanted and out.count() == len(wanted)
+    assert "Expand" not in out._jdf.queryExecution().toString()  # no copy of the listed codes for each count
